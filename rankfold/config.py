@@ -56,6 +56,10 @@ class RankerParams:
     learning_rate: float = 0.1
     max_bins: int = 64
     min_hessian: float = 1e-6
+    # L2 penalty on leaf values and least Hessian sum per child, as in common
+    # gradient-boosting defaults.
+    leaf_l2: float = 1.0
+    min_child_hessian: float = 1.0
     seed: int = 7
 
 

@@ -24,6 +24,10 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v, places: int):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(_norm(x, places) for x in v.values())
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -34,8 +38,6 @@ def _norm(v, places: int):
         return bytes(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
     return v
 
 
