@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfold.config import RankerParams
@@ -203,3 +203,38 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("responses"),
         F.sum("_hit").cast("long").alias("hits"),
     ).withColumn("hit_rate", F.col("hits") / F.col("responses"))
+
+
+def recommend_for_requests(spark: SparkSession, data_dir: str, params: RankerParams = RankerParams()) -> DataFrame:
+    """The two-stage recommend job over the request log.
+
+    Rejected requests are landed with reasons. Users without a stored vector are
+    embedded once by the user tower (and stored by model version); each accepted
+    request retrieves its ``candidates_to_fetch`` nearest items, gets the four
+    rank features as of its time, is scored by the ranker trained on earlier
+    requests, and keeps its best ``top_k`` (ties in retrieval order). An empty
+    item index is an error.
+    """
+    from rankfold.operators.recommend import attach_lists, nest_lists
+    from rankfold.plans.tower_jobs import encode_users
+
+    checked = validated_requests(spark, data_dir)
+    write_table(checked.where("NOT accepted"), table_dir(spark, "rejected_requests"))
+    items = current_item_vectors(spark, data_dir).select("item_id", "embedding")
+    require_items(items)
+    reqs = checked.where("accepted").select("request_id", "user_id", "received_at", "top_k", "candidates_to_fetch")
+    stored = current_user_vectors(spark, data_dir).select("user_id", "embedding")
+    computed = encode_users(spark, data_dir).select("user_id", "embedding")
+    users = stored.unionByName(computed)
+    cands = request_candidates(reqs, users, items, F.col("candidates_to_fetch"))
+    featured = ranking.rank_features(cands, decoded_events(spark, data_dir))
+    model, _, _, _ = fit_ranker(spark, data_dir, params)
+    scored = model.score(featured, "rank_score")
+    w = Window.partitionBy("request_id").orderBy(F.desc("rank_score"), "retrieval_rank")
+    top = scored.join(reqs.select("request_id", "top_k"), "request_id").withColumn("_pos", F.row_number().over(w))
+    kept = top.where((F.col("_pos") <= F.col("top_k")) & (F.col("_pos") <= 100))
+    lists = nest_lists(kept, ["request_id"], "_pos", "rank_score")
+    responses = attach_lists(reqs, lists, ["request_id"])
+    path = table_dir(spark, "ranked_responses")
+    write_table(responses, path)
+    return spark.read.parquet(path)
