@@ -41,3 +41,10 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def dataset(request, data_root) -> str:
+    """The tables an oracle comparison runs on: the small scale factor, and a copy
+    with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)

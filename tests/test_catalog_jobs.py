@@ -26,8 +26,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_duckdb(spark, sf001, job, statement):
-    assert assert_same(job(spark, sf001), sf001, statement) > 0
+def test_matches_duckdb(spark, dataset, job, statement):
+    assert assert_same(job(spark, dataset), dataset, statement) > 0
 
 
 def test_hash_bucket_reference_values(spark):
