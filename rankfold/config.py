@@ -60,8 +60,9 @@ class RankerParams:
     # gradient-boosting defaults.
     leaf_l2: float = 1.0
     min_child_hessian: float = 1.0
-    # Boosting starts from base_margin * similarity (0 starts from all zeros).
-    base_margin: float = 0.0
+    # Boosting starts from base_margin * similarity, so the trees learn corrections
+    # to retrieval order (0 starts every score at zero).
+    base_margin: float = 10.0
     seed: int = 7
 
 
