@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rankfold.config import CURRENT_MODEL_VERSION, ITEM_ID_BUCKETS, USER_ID_BUCKETS
 from rankfold.functions.hashing import id_bucket
-from rankfold.functions.text import hashed_bag
+from rankfold.functions.text import hashed_bag_features
 from rankfold.operators import requests as req_ops
 from rankfold.operators import vectors as vec_ops
 from rankfold.plans.event_jobs import decoded_events
@@ -144,5 +144,4 @@ def id_hash_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """50-bucket normalised bag of hashed words per catalogued item."""
-    cat = current_item_catalogue(spark, data_dir)
-    return cat.select("item_id", hashed_bag(F.col("text_content")).alias("features"))
+    return hashed_bag_features(current_item_catalogue(spark, data_dir), "item_id", "text_content")

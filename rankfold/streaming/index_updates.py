@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankfold.functions.text import hashed_bag
+from rankfold.functions.text import hashed_bag_features
 from rankfold.operators.requests import current_item_catalogue, validate_item_pushes
 from rankfold.operators.towers import TowerModel, upsert_vectors
 from rankfold.sources.tables import VersionedTable, write_table
@@ -23,7 +23,9 @@ def apply_pushes(
     if rejects_path:
         write_table(checked.where(~F.col("accepted")), rejects_path, "push_id")
     catalogue = current_item_catalogue(checked)
-    inputs = catalogue.select("item_id", "push_id", hashed_bag(F.col("text_content")).alias("features"))
+    inputs = catalogue.select("item_id", "push_id").join(
+        hashed_bag_features(catalogue, "item_id", "text_content"), "item_id"
+    )
     embedded = item_tower.encode(inputs, "item_id", "features").join(
         inputs.select("item_id", F.col("push_id").alias("source_push_id")), "item_id"
     )

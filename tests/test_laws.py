@@ -121,3 +121,29 @@ def test_decode_edge_cases(spark):
     for k in (2, 3, 4):
         assert all(getattr(got[k], f) is None for f in ("event_id", "user_id", "item_id", "event_type", "timestamp"))
     assert got[5].event_type == "like " and got[5].timestamp.microsecond == 157000
+
+
+def test_bag_of_words_frame_equals_row_function(spark):
+    from rankfold.functions.text import hashed_bag, hashed_bag_features
+
+    # Texts made up for the test: mixed case, punctuation, padding, empty and null.
+    rows = [(1, "Hello, World hello"), (2, "  \t\n"), (3, None), (4, "ÉCOLE école ÉCOLE!"), (5, "a b c d e f g h")]
+    df = spark.createDataFrame(rows, "item_id long, text string")
+    frame = {r.item_id: r.features for r in hashed_bag_features(df, "item_id", "text").collect()}
+    row = {r.item_id: r.f for r in df.select("item_id", hashed_bag(F.col("text")).alias("f")).collect()}
+    assert set(frame) == set(row) == {1, 2, 3, 4, 5}
+    for k in frame:
+        assert np.allclose(frame[k], row[k], atol=1e-6)
+    assert not any(frame[2]) and not any(frame[3])
+
+
+def test_index_tolerates_zero_vectors(spark):
+    from rankfold.operators.index import assign_cells, train_centroids
+
+    # Vectors made up for the test, one of them all zero.
+    items = spark.createDataFrame(
+        [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, 0.0]), (4, [0.9, 0.1])], "item_id long, embedding array<float>"
+    )
+    cents = train_centroids(items, 2)
+    cells = {r.item_id: r.cell for r in assign_cells(items, cents).collect()}
+    assert cells[3] == 0 and len(cells) == 4
