@@ -78,3 +78,15 @@ def read_record_files_stream(
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(folder)
+
+
+def write_topic(messages: DataFrame, bootstrap_servers: str, topic: str = "user_events") -> None:
+    """Publish ``value`` strings (one JSON object each) to a topic, unkeyed.
+    Needs the Kafka connector on the classpath."""
+    (
+        messages.selectExpr("CAST(value AS BINARY) AS value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )

@@ -8,7 +8,10 @@ version that is still being written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +93,46 @@ class VersionedTable:
         if v is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(self.path(v))
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    partition_column: str,
+    lower_bound,
+    upper_bound,
+    num_partitions: int,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a feature table through a SQL query, split into ``num_partitions``
+    parallel range reads on ``partition_column`` (a numeric, date or timestamp
+    column). Credentials come from ``properties``, supplied by the caller."""
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", f"({query}) AS src")
+        .option("partitionColumn", partition_column)
+        .option("lowerBound", str(lower_bound))
+        .option("upperBound", str(upper_bound))
+        .option("numPartitions", str(num_partitions))
+    )
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
+def write_batch_to_jdbc(
+    batch: DataFrame,
+    batch_id: int,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    delete_batch: Callable[[int], None] | None = None,
+) -> None:
+    """Idempotent micro-batch sink for a database table: rows carry their
+    ``batch_id``, and a replayed batch first removes its earlier rows with the
+    caller's ``delete_batch`` before appending."""
+    if delete_batch is not None:
+        delete_batch(batch_id)
+    batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").jdbc(url, table, properties=properties or {})
