@@ -29,6 +29,17 @@ from rankfold.operators.events import RECORD_KEY, decode_records
 WINDOW_MINUTES = 5
 WINDOW_WATERMARK = "15 minutes"
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spilled to local disk and
+    checkpointed as changelogs), so per-key window and de-duplication state can
+    grow past executor memory. Must be set before a query first starts; the
+    choice is then part of its checkpoint."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
 
 @dataclass(frozen=True)
 class StreamFeatureSpec:
@@ -81,6 +92,7 @@ def start_feature_stream(
 ) -> StreamingQuery:
     """Start the feature query; it keeps its own checkpoint, so the user and item
     queries run, fail and resume independently."""
+    use_rocksdb_state(records.sparkSession)
     writer = (
         windowed_counts(records, spec)
         .writeStream.outputMode("append")
