@@ -62,6 +62,7 @@ def test_infonce_reference_values(spark):
                 "kafka_partition": pa.array([0] * len(vs), pa.int32()),
                 "batch_hour": pa.array([0] * len(vs), pa.timestamp("us", tz="UTC")),
                 "query_offset": pa.array(range(len(vs)), pa.int64()),
+                "pos": pa.array([0.0] * len(vs), pa.float64()),
                 "embedding": pa.array(vs, pa.list_(pa.float32())),
             }
         )
