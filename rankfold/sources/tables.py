@@ -82,7 +82,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int, partition_by: str | None = None) -> str:
         target = self.path(version)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("maxRecordsPerFile", 1_000_000)
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(target)

@@ -30,7 +30,7 @@ def test_matches_duckdb(spark, dataset, job, statement):
     assert assert_same(job(spark, dataset), dataset, statement) > 0
 
 
-def test_hash_bucket_reference_values(spark):
+def test_hash_bucket_known_values(spark):
     from pyspark.sql import functions as F
 
     from rankfold.functions.hashing import md5_bucket

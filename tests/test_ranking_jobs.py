@@ -29,7 +29,7 @@ def test_matches_duckdb(spark, dataset, job, statement):
     assert assert_same(job(spark, dataset), dataset, statement) > 0
 
 
-def test_pair_gradients_reference():
+def test_pair_gradients_known_values():
     g, h = pair_gradients(np.array([2.0, 1.0, 0.0]), np.zeros(3))
     assert np.allclose(g, [-1, 0, 1]) and np.allclose(h, [0.5, 0.5, 0.5])
 
@@ -41,7 +41,7 @@ def test_first_round_gradients_match_pairwise(spark):
     assert got[(2, 20)] == (0.0, 0.0)
 
 
-def test_ndcg_reference(spark):
+def test_ndcg_known_value(spark):
     rows = spark.createDataFrame([(1, 1, 0), (1, 2, 3), (1, 3, 1), (2, 1, 0)], "request_id long, retrieval_rank int, label int")
     got = {r.request_id: r.ndcg for r in ranking.ndcg(rows, [F.col("retrieval_rank")]).collect()}
     assert abs(got[1] - 0.644287) < 1e-6 and got[2] == 1.0

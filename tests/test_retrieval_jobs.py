@@ -52,7 +52,7 @@ def test_index_laws(spark, sf001):
     assert index.count() == items.count() == index.select("item_id").distinct().count()
 
 
-def test_infonce_reference_values(spark):
+def test_infonce_known_values(spark):
     from rankfold.plans.retrieval_jobs import _partial_logsumexp
     import pyarrow as pa
 
