@@ -59,17 +59,17 @@ def _training_set_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, relevant rows and ordered pairs per request."""
-    return ranking.ranking_groups(ranking_training_set(spark, data_dir))
+    return ranking.ranking_groups(labelled_rows(spark, data_dir).select("request_id", "label"))
 
 
 def similarity_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     """NDCG of retrieval order per request: the baseline a ranker must beat."""
-    return ranking.ndcg(ranking_training_set(spark, data_dir), [F.col("retrieval_rank")])
+    return ranking.ndcg(labelled_rows(spark, data_dir), [F.col("retrieval_rank")])
 
 
 def ranker_first_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-round pairwise gradients and Hessians with all scores zero."""
-    rows = ranking_training_set(spark, data_dir).select("request_id", "item_id", "label")
+    rows = labelled_rows(spark, data_dir).select("request_id", "item_id", "label")
     return ranking.first_round_gradients(rows)
 
 
