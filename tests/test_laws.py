@@ -147,3 +147,16 @@ def test_index_tolerates_zero_vectors(spark):
     cents = train_centroids(items, 2)
     cells = {r.item_id: r.cell for r in assign_cells(items, cents).collect()}
     assert cells[3] == 0 and len(cells) == 4
+
+
+def test_two_stage_recommendation_laws(spark, sf0001):
+    out = ranking_jobs.recommend_for_requests(spark, sf0001)
+    accepted = catalog_jobs.accepted_requests(spark, sf0001)
+    n_items = catalog_jobs.current_item_vectors(spark, sf0001).count()
+    assert out.count() == accepted.count() == out.select("request_id").distinct().count()
+    joined = out.join(accepted.select("request_id", "top_k", "candidates_to_fetch"), "request_id").collect()
+    for r in joined:
+        items = [x.item_id for x in r.recommendations]
+        scores = [x.rank_score for x in r.recommendations]
+        assert len(items) == len(set(items)) == min(r.top_k, r.candidates_to_fetch, n_items)
+        assert all(a >= b for a, b in zip(scores, scores[1:]))
