@@ -63,6 +63,10 @@ class RankerParams:
     # Boosting starts from base_margin * similarity, so the trees learn corrections
     # to retrieval order (0 starts every score at zero).
     base_margin: float = 10.0
+    # Scores are checkpointed to the shared folder every this many rounds and
+    # persisted in between, so lineage (and recomputation after a lost executor)
+    # never spans more rounds than this.
+    checkpoint_every: int = 5
     seed: int = 7
 
 
