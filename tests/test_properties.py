@@ -72,3 +72,21 @@ def test_window_stats_match_brute_force(spark, evs, probes, following):
         else:
             n = sum(1 for kk, t in edata if kk == k and pt - dt.timedelta(seconds=w) <= t <= pt)
         assert got[pid] == n
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from rankfold.operators import sessions, windows
+    from rankfold.plans import event_jobs, feature_jobs
+
+    def snapshot(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        ev = event_jobs.decoded_events(spark, sf001).repartition(parts)
+        w = sorted(map(tuple, windows.user_window_features(ev).collect()), key=repr)
+        s = sorted(map(tuple, sessions.user_sessions(ev).collect()), key=repr)
+        a = sorted(map(tuple, feature_jobs.request_user_features_asof(spark, sf001).collect()), key=repr)
+        return w, s, a
+
+    try:
+        assert snapshot(3) == snapshot(13)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
