@@ -15,7 +15,7 @@ from rankfold.operators.recommend import recommend_by_similarity, request_candid
 from rankfold.plans.catalog_jobs import accepted_requests, current_item_vectors, current_user_vectors, validated_requests
 from rankfold.plans.event_jobs import decoded_events
 from rankfold.session import table_dir
-from rankfold.sources.tables import write_table
+from rankfold.sources.tables import input_fingerprint, write_table
 
 RANK_FEATURE_COLUMNS = ["request_id", "item_id", "retrieval_rank", "user_ctr", "item_ctr", "similarity", "time_decay"]
 TRAIN_UNTIL = dt.datetime(2024, 3, 15)
@@ -83,13 +83,30 @@ def _model_ndcg(scored: DataFrame) -> DataFrame:
     return ranking.ndcg(scored, [F.desc("score"), F.col("retrieval_rank")], out="ndcg_model")
 
 
-def fit_ranker(spark: SparkSession, data_dir: str, params: RankerParams = RankerParams(), version: int = 1):
-    """Train on requests before 15 March 2024 and save the model as version
-    ``version``; returns the model, the evaluation rows and the model root."""
+RANKER_INPUTS = ["event_messages", "recommend_requests", "item_vectors", "user_vectors"]
+
+
+def ranker_root(spark: SparkSession, data_dir: str, params: RankerParams) -> str:
+    """Saved rankers live under a folder keyed by their inputs and settings."""
+    key = input_fingerprint(spark, data_dir, RANKER_INPUTS, f"{params!r}|{TRAIN_UNTIL.isoformat()}")
+    return f"{table_dir(spark, 'ranker')}/inputs={key}"
+
+
+def fit_ranker(
+    spark: SparkSession, data_dir: str, params: RankerParams = RankerParams(), version: int = 1, reuse: bool = False
+):
+    """Train on requests before 15 March 2024 and save the model as ``version``.
+
+    With ``reuse``, a committed version already trained on the same inputs and
+    settings is loaded instead of training again. Returns the model, the training
+    and evaluation rows and the model folder.
+    """
     rows = _training_set_with_time(spark, data_dir)
     train, evaluation = _split(rows)
+    root = ranker_root(spark, data_dir, params)
+    if reuse and version in PairwiseRanker.versions(spark, root):
+        return PairwiseRanker.load(spark, root, version), train, evaluation, root
     model = train_pairwise_ranker(train, params)
-    root = table_dir(spark, "ranker")
     model.save(root, version)
     return model, train, evaluation, root
 
@@ -120,8 +137,9 @@ def train_ranker(spark: SparkSession, data_dir: str, params: RankerParams = Rank
 
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled candidate row scored by the trained ranker (raw score)."""
-    model, _, _, _ = fit_ranker(spark, data_dir)
+    """Every labelled candidate row scored by the trained ranker (raw score); a
+    ranker already trained on the same inputs is reused."""
+    model, _, _, _ = fit_ranker(spark, data_dir, reuse=True)
     rows = _training_set_with_time(spark, data_dir)
     return model.score(rows).select("request_id", "item_id", "retrieval_rank", "label", "score")
 
@@ -212,8 +230,8 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, params: RankerPar
     embedded once by the user tower (and stored by model version); each accepted
     request retrieves its ``candidates_to_fetch`` nearest items, gets the four
     rank features as of its time, is scored by the ranker trained on earlier
-    requests, and keeps its best ``top_k`` (ties in retrieval order). An empty
-    item index is an error.
+    requests (reused when one was already trained on the same inputs), and keeps
+    its best ``top_k`` (ties in retrieval order). An empty item index is an error.
     """
     from rankfold.operators.recommend import attach_lists, nest_lists
     from rankfold.plans.tower_jobs import encode_users
@@ -228,7 +246,7 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, params: RankerPar
     users = stored.unionByName(computed)
     cands = request_candidates(reqs, users, items, F.col("candidates_to_fetch"))
     featured = ranking.rank_features(cands, decoded_events(spark, data_dir))
-    model, _, _, _ = fit_ranker(spark, data_dir, params)
+    model, _, _, _ = fit_ranker(spark, data_dir, params, reuse=True)
     scored = model.score(featured, "rank_score")
     w = Window.partitionBy("request_id").orderBy(F.desc("rank_score"), "retrieval_rank")
     top = scored.join(reqs.select("request_id", "top_k"), "request_id").withColumn("_pos", F.row_number().over(w))

@@ -136,3 +136,22 @@ def write_batch_to_jdbc(
     if delete_batch is not None:
         delete_batch(batch_id)
     batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").jdbc(url, table, properties=properties or {})
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str], extra: str = "") -> str:
+    """A short hash of the named input tables (path, size, modification time) and
+    ``extra`` settings: equal fingerprints mean a model trained on one can serve
+    the other."""
+    import hashlib
+
+    parts = [extra]
+    for name in names:
+        path = f"{data_dir.rstrip('/')}/{name}.parquet"
+        fs, jpath = _fs(spark, path)
+        if fs.exists(jpath):
+            summary = fs.getContentSummary(jpath)
+            status = fs.getFileStatus(jpath)
+            parts.append(f"{fs.makeQualified(jpath).toString()}:{summary.getLength()}:{status.getModificationTime()}")
+        else:
+            parts.append(f"{path}:missing")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
