@@ -75,3 +75,10 @@ def test_infonce_known_values(spark):
 
     assert abs(loss([[1.0, 0.0], [0.0, 1.0]], [[1.0, 0.0], [0.0, 1.0]]) - 0.000045) < 1e-6
     assert abs(loss([[1.0, 0.0]] * 4, [[1.0, 0.0]] * 4) - math.log(4)) < 1e-6
+
+
+def test_ann_recall_report(spark, sf001):
+    rep = jobs.ann_recall(spark, sf001)
+    users = jobs.current_user_vectors(spark, sf001).count()
+    row = rep.agg(F.count("*").alias("n"), F.avg("recall").alias("r"), F.min("cells_probed").alias("c")).first()
+    assert row.n == users and row.r >= 0.9 and row.c >= 1
