@@ -4,7 +4,9 @@ A window partitioned by user alone would put every event of a hot user (a
 load-test account can send a third of all traffic) into one task. Instead the
 events are partitioned by ``(user, time bucket)``; the only state that crosses a
 bucket boundary, the previous event time and the start of the visit still open,
-is carried between buckets through small per-bucket summary tables.
+is carried between buckets through small per-bucket summary tables. Buckets are
+5 minutes wide by default: a summary has at most one row per non-empty bucket,
+while one bucket bounds how many of a hot user's events a task sorts at once.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rankfold.config import SESSION_GAP_SECONDS
 
-BUCKET_SECONDS = 3_600
+BUCKET_SECONDS = 300
 
 
 def assign_sessions(

@@ -23,7 +23,7 @@ events_strategy = st.lists(
 
 
 @SETTINGS
-@given(events_strategy, st.integers(10, 60))
+@given(events_strategy, st.integers(1, 60))
 def test_sessions_match_brute_force(spark, rows, bucket_minutes):
     data = [(i, k, BASE + dt.timedelta(minutes=m)) for i, (k, m) in enumerate(rows)]
     df = spark.createDataFrame(data, "eid int, user_id int, timestamp timestamp")
