@@ -90,9 +90,9 @@ def ingest_events_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as a typed event table partitioned by ``event_date``.
 
     Decoding happens once; the result is split into the typed table (records with
-    a timestamp) and the quarantine (records without one). The typed table is
-    rewritten with dynamic partition overwrite, so a rerun over the same input
-    replaces the same partitions and never duplicates a row.
+    a timestamp) and the quarantine (records without one). Both are replaced as a
+    whole, so a rerun over the same input leaves the same table and never
+    duplicates a row.
     """
     decoded = decoded_events(spark, data_dir, keep=["kafka_timestamp", "value"]).cache()
     try:

@@ -9,6 +9,7 @@ import zipfile
 from pyspark.sql import SparkSession
 
 _SHIPPED: set[str] = set()
+_LOCAL_DIRS: dict[str, str] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -43,21 +44,24 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write their tables and checkpoints below it so that every executor, and a
-    restarted job, sees them. On a local master with no folder configured, a fresh
-    folder is created and set as the checkpoint folder; a cluster must name one.
+    Jobs write their tables, model versions and stream checkpoints below it, so
+    every executor, a restarted job and later applications see them. Spark's own
+    ``checkpoint()`` data goes to a per-application folder inside it. On a local
+    master with no folder configured, a fresh folder is created and used; a
+    cluster must name one.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_DIRS.get(sc.applicationId)
     if not configured:
+        current = sc.getCheckpointDir()
+        if current:
+            return current
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="rankfold-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        configured = _LOCAL_DIRS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="rankfold-"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured
 
 
 def table_dir(spark: SparkSession, name: str) -> str:

@@ -19,16 +19,21 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
+def write_table(
+    df: DataFrame, path: str, partition_by: str | list[str] | None = None, replace_partitions_only: bool = False
+) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what a previous run wrote.
 
-    Partitioned tables use dynamic partition overwrite, so a run replaces exactly
-    the partitions it produces and leaves the others alone.
+    By default the whole table is replaced, which is right for jobs that compute
+    the complete table. ``replace_partitions_only`` replaces just the partitions
+    ``df`` contains (dynamic partition overwrite), for jobs that add one slice at a
+    time.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        writer = writer.partitionBy(*cols).option("partitionOverwriteMode", "dynamic")
+        mode = "dynamic" if replace_partitions_only else "static"
+        writer = writer.partitionBy(*cols).option("partitionOverwriteMode", mode)
     writer.parquet(path)
 
 
