@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfold.llm import language_id, piece_codec, token_counts
+from rankfold.llm import language_id, piece_codec, token_counts, top_k, warc
 from rankfold.session import prepare
 from rankfold.sources.tables import read_input
 
@@ -51,3 +51,18 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_input(prepare(spark), data_dir, "documents")
     counted = token_counts.count_tokens(docs, tokenizer_file(BYTE_TOKENIZER))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth embedding with all others, on
+    components rounded down to 1/1024. Vectors with unusable components are left out."""
+    rows = read_input(prepare(spark), data_dir, "embeddings")
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long"))
+    return top_k.exact_top_k(rows.where(usable).withColumn("vector", whole), F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in freshly written and re-read web archives."""
+    pages = read_input(prepare(spark), data_dir, "pages")
+    return warc.archive_round_trip(pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
