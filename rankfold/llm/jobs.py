@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfold.llm import language_id, piece_codec, token_counts, top_k, warc
+from rankfold.llm import language_id, piece_codec, quality, secret_scan, token_counts, top_k, warc
 from rankfold.session import prepare
 from rankfold.sources.tables import read_input
 
@@ -66,3 +66,24 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its record in freshly written and re-read web archives."""
     pages = read_input(prepare(spark), data_dir, "pages")
     return warc.archive_round_trip(pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document. Trusted positives are documents labelled as
+    good, the rest is unlabelled; one fold of five is held out of training."""
+    docs = read_input(prepare(spark), data_dir, "documents")
+    good = read_input(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    learn = docs.where(fold("doc_id", 5) != 0).select("doc_id", "text")
+    model = quality.train_quality(learn.join(good, "doc_id", "left_semi"), learn.join(good, "doc_id", "left_anti"))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers and places of the secrets in every document."""
+    docs = read_input(prepare(spark), data_dir, "documents")
+    found = secret_scan.scan_documents(docs)
+    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in secret_scan.RULES]
+    return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
