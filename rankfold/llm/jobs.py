@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfold.llm import language_id, piece_codec, quality, secret_scan, token_counts, top_k, warc
+from rankfold.llm import language_id, piece_codec, quality, secret_scan, shingle_join, token_counts, top_k, warc
 from rankfold.session import prepare
 from rankfold.sources.tables import read_input
 
@@ -87,3 +87,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size("spans") - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in secret_scan.RULES]
     return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.similar_documents(read_input(prepare(spark), data_dir, "documents"), size=3, percent=90)
