@@ -41,7 +41,7 @@ def strings(column: pa.Array) -> list[str]:
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and the offset at which each row starts, with the
     total at the end. Null counts as empty."""
-    column = pc.fill_null(column, "").cast(pa.large_binary())
+    column = pc.fill_null(column, b"" if pa.types.is_binary(column.type) else "").cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     return data, offsets - offsets[0]

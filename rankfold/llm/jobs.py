@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfold.llm import language_id, piece_codec, quality, secret_scan, shingle_join, token_counts, top_k, warc
+from rankfold.llm import contamination, language_id, piece_codec, quality, repeats, secret_scan, shingle_join, token_counts, top_k, warc
 from rankfold.session import prepare
 from rankfold.sources.tables import read_input
 
@@ -92,3 +92,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return shingle_join.similar_documents(read_input(prepare(spark), data_dir, "documents"), size=3, percent=90)
+
+
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or with new parameters."""
+    docs = read_input(prepare(spark), data_dir, "documents")
+    return contamination.contaminated_documents(docs, read_input(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    cut = repeats.remove_repeats(read_input(prepare(spark), data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -18,8 +18,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def land(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in a fresh folder and read it back."""
-    folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """Write ``df`` as Parquet in a fresh folder and read it back. Its shuffle files
+    go as soon as it is written; nothing reads them again."""
+    spark = df.sparkSession
+    folder, before = run_folder(spark, name), spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -116,3 +116,21 @@ def scan_documents(docs: DataFrame, ledger_folder: str | None = None, rules: tup
     spans = found.groupBy("blob").agg(F.array_sort(F.collect_list(F.struct("start", "order", kind.alias("kind"), "end"))).alias("spans"))
     empty = F.array().cast("array<struct<start:bigint,order:int,kind:string,end:bigint>>")
     return paths.join(spans, "blob", "left").select(F.col("path").alias(key), F.coalesce("spans", empty).alias("spans"))
+
+
+def mask_secrets(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text", mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every found span replaced by ``mask``; overlapping spans become
+    one. All columns stay, and so do rows in which nothing was found. Rows that share
+    a key must be copies."""
+    spans = found.where(F.size("spans") > 0).select(F.col(key).alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_key"])
+    source = F.col(text)
+
+    def step(done: Column, span: Column) -> Column:
+        upto = F.greatest(done["at"], span["end"])
+        before = F.substring(source, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
+        return F.when(span["start"] < done["at"], F.struct(upto.alias("at"), done["out"].alias("out"))).otherwise(F.struct(upto.alias("at"), F.concat(done["out"], before, F.lit(mask)).alias("out")))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    clean = F.aggregate("_spans", start, step, lambda done: F.concat(done["out"], F.substring(source, (done["at"] + 1).cast("int"), F.length(source))))
+    joined = docs.join(spans, docs[key] == spans["_key"], "left")
+    return joined.withColumn(text, F.when(F.col("_key").isNull(), source).otherwise(clean)).select(*docs.columns)
