@@ -157,7 +157,8 @@ def read_archives(files: DataFrame) -> DataFrame:
     type, digest and length of the full payload, and the payload of responses.
     Records of other kinds and damaged members are passed over."""
     ranges = files.select("path", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size"), F.lit(SPLIT_BYTES).cast("long"))).alias("start"))
-    spread = ranges.where("start < size").repartition(F.col("path"), F.col("start"))
+    ranges = ranges.where("start < size")
+    spread = ranges.repartition(max(1, ranges.count()), "path", "start")
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
