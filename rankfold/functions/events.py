@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rankfold.config import EVENT_FLAGS, KNOWN_EVENT_TYPES, RELEVANCE_GRADES
 
-# ISO-8601 date-time with seconds, optional fraction and an explicit UTC designator.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 date-time with seconds, optional fraction and the UTC designator.
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]00:00)\z"
 
 
 def parse_utc_instant(text: Column) -> Column:

@@ -33,12 +33,17 @@ def squared_norm(v: Column) -> Column:
     return F.aggregate(v, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double"))
 
 
+def divide_by_norm(v: Column, norm: Column) -> Column:
+    """``v / norm`` as floats, or ``v`` where the norm isn't positive. The norm is
+    bound once per row; inside the element function it would be computed again for
+    every element."""
+    scale = F.array(F.when(norm > 0, norm).otherwise(F.lit(1.0)))
+    return F.transform(scale, lambda n: F.transform(v, lambda x: (x.cast("double") / n).cast("float")))[0]
+
+
 def l2_normalize(v: Column) -> Column:
     """``v / |v|`` computed in double; an all-zero vector stays all zero."""
-    norm = F.sqrt(squared_norm(v))
-    return F.when(norm > 0, F.transform(v, lambda x: (x.cast("double") / norm).cast("float"))).otherwise(
-        F.transform(v, lambda x: x.cast("float"))
-    )
+    return divide_by_norm(v, F.sqrt(squared_norm(v)))
 
 
 def dot(u: Column, v: Column) -> Column:

@@ -15,23 +15,33 @@ from rankfold.sources.messages import EVENT_FIELDS, EVENT_JSON_SCHEMA
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
 DECODED_COLUMNS = RECORD_KEY + list(EVENT_FIELDS)
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+TEXT_FIELDS = ("event_id", "event_type", "timestamp", "session_id", "device_type")
+#: A text field whose value is a number, true, false, an object or an array. Quotes
+#: inside JSON strings are escaped, so this can't match within one.
+UNQUOTED_TEXT_FIELD = r'"(' + "|".join(TEXT_FIELDS) + r')"\s*:\s*[-0-9tf{\[]'
 
 
 def decoded_struct(value: Column) -> Column:
     """Parse one record's bytes into the seven event fields.
 
-    Null bytes, bytes that are not UTF-8 and text that is not a JSON object give a
-    struct of nulls. Inside an object a field is null when it is missing, null or
+    Null bytes, bytes that are not UTF-8 and text that is not exactly one JSON object
+    give a struct of nulls. Inside an object a field is null when it is missing, null or
     of the wrong kind (a quoted or out-of-range id), and the other fields survive.
     """
     text = F.when(F.is_valid_utf8(value), value.cast("string"))
-    parsed = F.from_json(text, EVENT_JSON_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.struct(
-        *[
-            (parse_utc_instant(parsed[name]) if name == "timestamp" else parsed[name]).alias(name)
-            for name in EVENT_FIELDS
-        ]
-    )
+    text = F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, text)
+    parsed = F.from_json(text, EVENT_JSON_SCHEMA, JSON_OPTIONS)
+    unquoted = F.array_distinct(F.regexp_extract_all(text, F.lit(UNQUOTED_TEXT_FIELD), F.lit(1)))
+    odd = F.size(unquoted) > 0
+
+    def field(name: str) -> Column:
+        if name not in TEXT_FIELDS:
+            return parsed[name]
+        kept = F.when(~odd | ~F.array_contains(unquoted, name), parsed[name])
+        return parse_utc_instant(kept) if name == "timestamp" else kept
+
+    return F.struct(*[field(name).alias(name) for name in EVENT_FIELDS])
 
 
 def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 
 from rankfold.operators.blocks import cogroup_blocks, vectors_of
 
-MAX_K = 1000
-
 BLOCK_SCHEMA = T.StructType(
     [
         T.StructField("query_id", T.LongType()),
@@ -98,7 +96,7 @@ def _queries(queries: DataFrame, key: str, k: int | Column) -> DataFrame:
     return queries.select(
         F.col(key).cast("long").alias("query_id"),
         F.col("embedding").alias("embedding"),
-        F.least(kcol, F.lit(MAX_K)).cast("int").alias("_k"),
+        kcol.cast("int").alias("_k"),
         *[c for c in queries.columns if c == "cell"],
     )
 
@@ -108,7 +106,7 @@ def merge_top_k(blocks: DataFrame) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy(F.desc("similarity"), "item_id")
     return (
         blocks.withColumn("rank", F.row_number().over(w))
-        .where((F.col("rank") <= F.col("_k")) & (F.col("rank") <= MAX_K))
+        .where(F.col("rank") <= F.col("_k"))
         .select("query_id", F.col("rank").cast("int").alias("rank"), "item_id", "similarity")
     )
 
@@ -124,7 +122,7 @@ def knn_exact(
     item_block: int = 8192,
 ) -> DataFrame:
     """Exact top ``k`` items per query by inner product. ``k`` may be a column of
-    the queries (at most 1,000). An empty catalogue gives no rows."""
+    the queries. An empty catalogue gives no rows."""
     q = _queries(queries, query_key, k).withColumn("_g", F.lit(0))
     i = items.select(F.col(item_key).cast("long").alias("item_id"), F.col("embedding").alias("embedding")).withColumn(
         "_g", F.lit(0)

@@ -15,7 +15,7 @@ from rankfold.operators import requests as req_ops
 from rankfold.operators import vectors as vec_ops
 from rankfold.plans.event_jobs import decoded_events
 from rankfold.session import prepare, table_dir
-from rankfold.sources.tables import read_input, write_table
+from rankfold.sources.tables import commit_table, read_input
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,11 +35,9 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the request rules to the whole log. Accepted and rejected requests
     are landed as two tables; the returned rows are both, read back."""
     checked = validated_requests(spark, data_dir)
-    accepted_path = table_dir(spark, "accepted_requests")
-    rejected_path = table_dir(spark, "rejected_requests")
-    write_table(checked.where("accepted"), accepted_path)
-    write_table(checked.where("NOT accepted"), rejected_path)
-    landed = spark.read.parquet(accepted_path).unionByName(spark.read.parquet(rejected_path))
+    accepted = commit_table(checked.where("accepted"), table_dir(spark, "accepted_requests"))
+    rejected = commit_table(checked.where("NOT accepted"), table_dir(spark, "rejected_requests"))
+    landed = accepted.unionByName(rejected)
     return landed.select(*req_ops.VALIDATED_REQUEST_COLUMNS)
 
 
@@ -50,7 +48,7 @@ def validated_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_item_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index-update rules per pushed item; rejected pushes are landed with reasons."""
     checked = validated_pushes(spark, data_dir)
-    write_table(checked.where(~F.col("accepted")), table_dir(spark, "rejected_pushes"))
+    commit_table(checked.where(~F.col("accepted")), table_dir(spark, "rejected_pushes"))
     return checked.select("push_id", "position", "item_id", "accepted", "reason")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rankfold.operators import events as ev_ops
 from rankfold.operators import reports, sessions, windows
 from rankfold.session import prepare, table_dir
-from rankfold.sources.tables import read_input, write_table
+from rankfold.sources.tables import commit_table, read_input
 
 USER_WINDOW_COLUMNS = ["user_id", "event_timestamp", "window_end", "total_events_5m", "total_views_5m",
                        "total_purchases_5m", "total_likes_5m"]
@@ -46,8 +46,7 @@ def event_type_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_feature_table(df: DataFrame, path: str) -> DataFrame:
     """Land window features partitioned by the date of the window start."""
-    write_table(df.withColumn("event_date", F.to_date("event_timestamp")), path, "event_date")
-    return df.sparkSession.read.parquet(path)
+    return commit_table(df.withColumn("event_date", F.to_date("event_timestamp")), path, "event_date")
 
 
 def user_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +75,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot feed features, with their first failing check, landed
     as the ``quarantine`` table."""
     bad = ev_ops.quarantine_bad_messages(raw_records(spark, data_dir))
-    path = table_dir(spark, "quarantine")
-    write_table(bad, path)
-    return spark.read.parquet(path)
+    return commit_table(bad, table_dir(spark, "quarantine"))
 
 
 def dedupe_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,25 +87,24 @@ def ingest_events_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as a typed event table partitioned by ``event_date``.
 
     Decoding happens once; the result is split into the typed table (records with
-    a timestamp) and the quarantine (records without one). Both are replaced as a
-    whole, so a rerun over the same input leaves the same table and never
-    duplicates a row.
+    a timestamp) and the quarantine (records without one). Both are written
+    as a new whole version, so a rerun over the same input leaves the same table and
+    never duplicates a row.
     """
     decoded = decoded_events(spark, data_dir, keep=["kafka_timestamp", "value"]).cache()
     try:
         typed = decoded.where(F.col("timestamp").isNotNull()).withColumn("event_date", F.to_date("timestamp"))
-        events_path = table_dir(spark, "events")
-        write_table(typed.select(*TYPED_EVENT_COLUMNS), events_path, "event_date")
+        events = commit_table(typed.select(*TYPED_EVENT_COLUMNS), table_dir(spark, "events"), "event_date")
         no_time = decoded.withColumn("reason", ev_ops.quarantine_reason()).where(
             F.col("reason").isin("unreadable", "no_timestamp")
         )
-        write_table(
+        commit_table(
             no_time.select("kafka_partition", "kafka_offset", "kafka_timestamp", "value", "reason"),
             table_dir(spark, "events_quarantine"),
         )
     finally:
         decoded.unpersist()
-    return spark.read.parquet(events_path).select(*TYPED_EVENT_COLUMNS)
+    return events.select(*TYPED_EVENT_COLUMNS)
 
 
 def publish_event_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

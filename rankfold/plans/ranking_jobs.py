@@ -15,11 +15,11 @@ from rankfold.operators.recommend import recommend_by_similarity, request_candid
 from rankfold.plans.catalog_jobs import accepted_requests, current_item_vectors, current_user_vectors, validated_requests
 from rankfold.plans.event_jobs import decoded_events
 from rankfold.session import table_dir
-from rankfold.sources.tables import input_fingerprint, write_table
+from rankfold.sources.tables import VersionedTable, commit_table, input_fingerprint
 
 RANK_FEATURE_COLUMNS = ["request_id", "item_id", "retrieval_rank", "user_ctr", "item_ctr", "similarity", "time_decay"]
-TRAIN_UNTIL = dt.datetime(2024, 3, 15)
-EVAL_UNTIL = dt.datetime(2024, 3, 17)
+TRAIN_UNTIL = dt.datetime(2024, 3, 15, tzinfo=dt.timezone.utc)
+EVAL_UNTIL = dt.datetime(2024, 3, 17, tzinfo=dt.timezone.utc)
 
 
 def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +47,11 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates with features and the grade of what the user did next, landed
     as the ``ranking_set`` table."""
-    path = table_dir(spark, "ranking_set")
-    write_table(labelled_rows(spark, data_dir), path)
-    return spark.read.parquet(path).select(*RANK_FEATURE_COLUMNS, "label")
+    return _training_set_with_time(spark, data_dir).select(*RANK_FEATURE_COLUMNS, "label")
 
 
 def _training_set_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranking_training_set(spark, data_dir)
-    return spark.read.parquet(table_dir(spark, "ranking_set"))
+    return commit_table(labelled_rows(spark, data_dir), table_dir(spark, "ranking_set"))
 
 
 def ranking_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,15 +90,17 @@ def ranker_root(spark: SparkSession, data_dir: str, params: RankerParams) -> str
 
 
 def fit_ranker(
-    spark: SparkSession, data_dir: str, params: RankerParams = RankerParams(), version: int = 1, reuse: bool = False
+    spark: SparkSession, data_dir: str, params: RankerParams = RankerParams(), version: int = 1, reuse: bool = False,
+    rows: DataFrame | None = None,
 ):
     """Train on requests before 15 March 2024 and save the model as ``version``.
 
     With ``reuse``, a committed version already trained on the same inputs and
     settings is loaded instead of training again. Returns the model, the training
-    and evaluation rows and the model folder.
+    and evaluation rows and the model folder. ``rows`` is an already landed training
+    set; without it one is made.
     """
-    rows = _training_set_with_time(spark, data_dir)
+    rows = _training_set_with_time(spark, data_dir) if rows is None else rows
     train, evaluation = _split(rows)
     root = ranker_root(spark, data_dir, params)
     if reuse and version in PairwiseRanker.versions(spark, root):
@@ -132,15 +131,15 @@ def train_ranker(spark: SparkSession, data_dir: str, params: RankerParams = Rank
         )
         .withColumnsRenamed({"m": "mean_ndcg_model", "s": "mean_ndcg_similarity"})
     )
-    write_table(report, table_dir(spark, "ranker_report"))
+    commit_table(report, table_dir(spark, "ranker_report"))
     return per_request
 
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled candidate row scored by the trained ranker (raw score); a
     ranker already trained on the same inputs is reused."""
-    model, _, _, _ = fit_ranker(spark, data_dir, reuse=True)
     rows = _training_set_with_time(spark, data_dir)
+    model, _, _, _ = fit_ranker(spark, data_dir, reuse=True, rows=rows)
     return model.score(rows).select("request_id", "item_id", "retrieval_rank", "label", "score")
 
 
@@ -151,7 +150,7 @@ def ranker_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     before = model.score(evaluation, "score_saved").select("request_id", "item_id", "score_saved")
     fresh = spark.newSession()
     loaded = PairwiseRanker.load(fresh, root, 1)
-    _, fresh_evaluation = _split(fresh.read.parquet(table_dir(spark, "ranking_set")))
+    _, fresh_evaluation = _split(VersionedTable(fresh, table_dir(spark, "ranking_set")).read())
     after = loaded.score(fresh_evaluation, "score_loaded").select(
         "request_id", "item_id", "score_loaded"
     )
@@ -165,15 +164,13 @@ def recommend_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     as the ``fallback_responses`` table. An empty item index is an error.
     """
     checked = validated_requests(spark, data_dir)
-    write_table(checked.where("NOT accepted"), table_dir(spark, "rejected_requests"))
+    commit_table(checked.where("NOT accepted"), table_dir(spark, "rejected_requests"))
     items = current_item_vectors(spark, data_dir).select("item_id", "embedding")
     require_items(items)
     users = current_user_vectors(spark, data_dir).select("user_id", "embedding")
     reqs = checked.where("accepted").select("request_id", "user_id", "received_at", "top_k", "candidates_to_fetch")
     responses = recommend_by_similarity(reqs, users, items)
-    path = table_dir(spark, "fallback_responses")
-    write_table(responses, path)
-    return spark.read.parquet(path)
+    return commit_table(responses, table_dir(spark, "fallback_responses"))
 
 
 def _responses_with_day(spark, data_dir) -> DataFrame:
@@ -237,7 +234,7 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, params: RankerPar
     from rankfold.plans.tower_jobs import encode_users
 
     checked = validated_requests(spark, data_dir)
-    write_table(checked.where("NOT accepted"), table_dir(spark, "rejected_requests"))
+    commit_table(checked.where("NOT accepted"), table_dir(spark, "rejected_requests"))
     items = current_item_vectors(spark, data_dir).select("item_id", "embedding")
     require_items(items)
     reqs = checked.where("accepted").select("request_id", "user_id", "received_at", "top_k", "candidates_to_fetch")
@@ -253,6 +250,4 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, params: RankerPar
     kept = top.where((F.col("_pos") <= F.col("top_k")) & (F.col("_pos") <= 100))
     lists = nest_lists(kept, ["request_id"], "_pos", "rank_score")
     responses = attach_lists(reqs, lists, ["request_id"])
-    path = table_dir(spark, "ranked_responses")
-    write_table(responses, path)
-    return spark.read.parquet(path)
+    return commit_table(responses, table_dir(spark, "ranked_responses"))

@@ -44,7 +44,7 @@ def read_topic_stream(
 ) -> DataFrame:
     """Subscribe to the event topic and expose the broker record columns.
 
-    Lost offsets (retention ran out) do not fail the query, as in the original job.
+    Lost offsets (retention ran out) do not fail the query.
     Needs the Kafka connector on the classpath.
     """
     reader = (

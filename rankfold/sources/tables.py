@@ -100,6 +100,18 @@ class VersionedTable:
         return self.spark.read.parquet(self.path(v))
 
 
+def commit_table(df: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as the next version below ``root`` and return that version.
+
+    Earlier versions stay, so a result returned by an earlier run keeps working while
+    and after a later run writes.
+    """
+    table = VersionedTable(df.sparkSession, root)
+    version = (table.latest_version() or 0) + 1
+    table.write(df, version, partition_by)
+    return table.read(version)
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,

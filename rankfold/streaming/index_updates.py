@@ -21,7 +21,7 @@ def apply_pushes(
     embedding)``."""
     checked = validate_item_pushes(pushes)
     if rejects_path:
-        write_table(checked.where(~F.col("accepted")), rejects_path, "push_id")
+        write_table(checked.where(~F.col("accepted")), rejects_path)
     catalogue = current_item_catalogue(checked)
     inputs = catalogue.select("item_id", "push_id").join(
         hashed_bag_features(catalogue, "item_id", "text_content"), "item_id"
@@ -44,14 +44,15 @@ def start_index_update_stream(
 ) -> StreamingQuery:
     """Each micro-batch ``b`` reads the newest index version at or below ``b`` (or
     ``start_index`` when there is none) and writes version ``b + 1``. A replayed
-    batch rewrites the same version from the same base, so replays add nothing."""
+    batch rewrites the same version from the same base, so replays add nothing.
+    Rejected pushes of a batch go to its own partition below ``rejects_path``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         earlier = [v for v in index.versions() if v <= batch_id]
         base = index.read(earlier[-1]) if earlier else start_index
-        updated = apply_pushes(batch, base, item_tower, rejects_path)
+        updated = apply_pushes(batch, base, item_tower, rejects_path and f"{rejects_path}/batch_id={batch_id}")
         index.write(updated.select("item_id", "source_push_id", "embedding"), batch_id + 1)
 
     w = pushes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).queryName(name)

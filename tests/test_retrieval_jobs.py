@@ -30,7 +30,9 @@ def test_exact_join_is_block_size_independent(spark, sf001):
     items = jobs.current_item_vectors(spark, sf001).select("item_id", "embedding")
     one = knn_exact(users, items, 10).collect()
     many = knn_exact(users, items, 10, query_block=7, item_block=11).collect()
-    key = lambda r: (r.query_id, r.rank)
+    def key(r):
+        return r.query_id, r.rank
+
     assert [(r.item_id, round(r.similarity, 9)) for r in sorted(one, key=key)] == [
         (r.item_id, round(r.similarity, 9)) for r in sorted(many, key=key)
     ]
