@@ -143,3 +143,15 @@ def id_hash_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """50-bucket normalised bag of hashed words per catalogued item."""
     return hashed_bag_features(current_item_catalogue(spark, data_dir), "item_id", "text_content")
+
+
+def item_cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items on sale that have neither a vector of the current model nor any event,
+    so that they can be embedded before serving. An item is on sale when its latest
+    catalogue change lists it."""
+    changes = _read(spark, data_dir, "catalogue_changes").where("item_id IS NOT NULL")
+    latest = changes.groupBy("item_id").agg(F.max(F.struct("changed_at", "change_id", "action", "text_content")).alias("last"))
+    listed = latest.where(F.col("last.action") == "list").select("item_id", "last.changed_at", "last.text_content")
+    seen = decoded_events(spark, data_dir).select(F.col("item_id").cast("long").alias("item_id")).distinct()
+    known = current_item_vectors(spark, data_dir, CURRENT_MODEL_VERSION).select("item_id").union(seen)
+    return listed.join(known, "item_id", "left_anti")

@@ -1,6 +1,6 @@
 """DuckDB statements of what the request, catalogue and vector jobs compute."""
 
-from rankfold.plans.event_sql import DECODED_EVENTS
+from rankfold.plans.event_sql import DECODE_EVENT_MESSAGES_SQL, DECODED_EVENTS
 
 # Validated request log, as a CTE named validated.
 VALIDATED_REQUESTS = """
@@ -179,3 +179,16 @@ FROM users
 UNION ALL
 SELECT 'item', id, (('0x' || left(md5(CAST(id AS VARCHAR)), 15))::UBIGINT % 50000)::INTEGER FROM items
 """
+
+ITEM_COLD_START_REPORT_SQL = f"""
+WITH last AS (
+    SELECT item_id, action, changed_at, text_content,
+           row_number() OVER (PARTITION BY item_id ORDER BY changed_at DESC, change_id DESC) AS n
+    FROM catalogue_changes WHERE item_id IS NOT NULL
+), known AS (
+    SELECT item_id FROM ({CURRENT_ITEM_VECTORS_SQL})
+    UNION SELECT item_id FROM ({DECODE_EVENT_MESSAGES_SQL}) WHERE item_id IS NOT NULL
+)
+SELECT item_id, changed_at, text_content FROM last
+WHERE n = 1 AND action = 'list' AND item_id NOT IN (SELECT item_id FROM known)
+"""

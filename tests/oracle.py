@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("event_messages", "recommend_requests", "item_pushes", "item_vectors", "user_vectors")
+TABLES = ("event_messages", "recommend_requests", "item_pushes", "item_vectors", "user_vectors", "catalogue_changes")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

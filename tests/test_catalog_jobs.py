@@ -22,6 +22,7 @@ CASES = [
     (jobs.users_needing_embedding, sql.USERS_NEEDING_EMBEDDING_SQL),
     (jobs.cold_start_requests, sql.COLD_START_REQUESTS_SQL),
     (jobs.id_hash_buckets, sql.ID_HASH_BUCKETS_SQL),
+    (jobs.item_cold_start_report, sql.ITEM_COLD_START_REPORT_SQL),
 ]
 
 
