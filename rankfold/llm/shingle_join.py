@@ -9,8 +9,8 @@ searching one sorted set for the shingles of the other.
 Large groups of near copies would still give all pairs of a list. Copies with equal
 sets are one entry. Then each list first compares all its entries with one hub: the
 set with the most shared shingles, which is the likeliest original of its copies.
-What a hub links needs no further comparison with each other, and only pairs that are
-not yet known to be connected are counted in the end.
+What a hub links needs no further comparison with each other. Pairs that are not yet
+known to be connected meet in the end, where their place in a list still allows it.
 """
 
 from __future__ import annotations
@@ -99,29 +99,48 @@ def frequency_order(docs: DataFrame, size: int) -> np.ndarray:
 
 def _rare_lists(docs: DataFrame, size: int, percent: int, order: np.ndarray) -> DataFrame:
     """Inverted lists of each distinct set's rarest shingles: ``shingle``, ``sid``,
-    the set's size ``n`` and how many of its shingles are in long lists (``rest``)."""
+    the set's size ``n``, how many of its shingles are in long lists (``rest``), and
+    how many are from this one on (``onward``), in order from rare to frequent."""
     shared = docs.sparkSession.sparkContext.broadcast(order)
 
     def rows(_: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
-        kept, about = [np.zeros(0, np.uint64)], [np.zeros((3, 0), np.int64)]
+        kept, about = [np.zeros(0, np.uint64)], [np.zeros((4, 0), np.int64)]
         for found in filter(len, sets):
             least = -(-len(found) * percent // 100)
             need = min(SHARED_RARE, least)
             rank = (shared.value[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
             short = found[np.argsort(rank, kind="stable")[: len(found) - least + need]]
             kept.append(short)
-            about.append(np.repeat(np.array([[_set_id(found)], [len(found)], [len(found) - len(short)]]), len(short), axis=1))
-        sid, n, rest = np.concatenate(about, axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(kept).view(np.int64)), pa.array(sid), pa.array(n), pa.array(rest)], names=["shingle", "sid", "n", "rest"])
+            same = np.repeat(np.array([[_set_id(found)], [len(found)], [len(found) - len(short)]]), len(short), axis=1)
+            about.append(np.vstack([same, len(found) - np.arange(len(short))]))
+        columns = [np.concatenate(kept).view(np.int64), *np.concatenate(about, axis=1)]
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shingle", "sid", "n", "rest", "onward"])
 
-    return _map_sets(docs, size, rows, "shingle long, sid long, n long, rest long")
+    return _map_sets(docs, size, rows, "shingle long, sid long, n long, rest long, onward long")
+
+
+def _overlap(percent: int) -> Column:
+    """The shingles that two sets of sizes ``n`` and ``m`` must share."""
+    return F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent) - F.lit(1e-6))
 
 
 def _reachable(common: Column, percent: int) -> Column:
     """Whether sets that share ``common`` short lists can be similar enough: their
     sizes must allow it, and the long lists hold at most ``rest`` more matches."""
-    overlap = F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent) - F.lit(1e-6))
-    return (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (common >= overlap - F.greatest("rest", "left"))
+    return (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (common >= _overlap(percent) - F.greatest("rest", "left"))
+
+
+def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets with different labels that can be similar enough.
+
+    The first shingle that such a pair shares stands so early in both sets that the
+    whole overlap can follow. Pairs meet only in lists where that holds, so most sets
+    that fall short never meet, however many lists they share.
+    """
+    other = lists.select("shingle", F.col("sid").alias("a"), F.col("n").alias("m"), F.col("rest").alias("left"), F.col("shares").alias("most"), F.col("label").alias("other"), F.col("onward").alias("after"))
+    early = F.least("onward", "after") >= _overlap(percent)
+    met = lists.join(other, "shingle").where((F.col("sid") > F.col("a")) & (F.col("label") != F.col("other")) & early & _reachable(F.least("shares", "most"), percent))
+    return met.select("a", F.col("sid").alias("b")).distinct()
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -179,12 +198,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: st
         hubs = hubs.where("low != high")
         if seed < HUB_ROUNDS:
             pairs = entries.join(hubs.select("shingle", "hub.a", "hub.m", "hub.left", "hub.most", "hub.other"), "shingle").where("sid != a")
+            pairs = pairs.where((F.col("label") != F.col("other")) & _reachable(F.least("shares", "most"), percent))
+            pairs = pairs.groupBy("a", F.col("sid").alias("b"), "n", "m", "rest", "left").agg(F.count("*").alias("common")).where(_reachable(F.col("common"), percent))
         else:
-            open_lists = land(entries.join(hubs.select("shingle"), "shingle", "left_semi"), "open-lists")
-            other = open_lists.select("shingle", F.col("sid").alias("a"), F.col("n").alias("m"), F.col("rest").alias("left"), F.col("shares").alias("most"), F.col("label").alias("other"))
-            pairs = open_lists.join(other, "shingle").where("sid > a")
-        pairs = pairs.where((F.col("label") != F.col("other")) & _reachable(F.least("shares", "most"), percent))
-        pairs = pairs.groupBy("a", F.col("sid").alias("b"), "n", "m", "rest", "left").agg(F.count("*").alias("common")).where(_reachable(F.col("common"), percent))
+            pairs = _open_pairs(land(entries.join(hubs.select("shingle"), "shingle", "left_semi"), "open-lists"), percent)
         found = _verify(pairs, own, classes, size, percent)
         links = found if links is None else links.union(found)
         if seed < HUB_ROUNDS:
