@@ -60,8 +60,8 @@ class RankerParams:
     # gradient-boosting defaults.
     leaf_l2: float = 1.0
     min_child_hessian: float = 1.0
-    # Boosting starts from base_margin * similarity, so the trees learn corrections
-    # to retrieval order (0 starts every score at zero).
+    # The first tree rises by base_margin per unit of similarity, so the others learn
+    # corrections to retrieval order.
     base_margin: float = 10.0
     # Scores are checkpointed to the shared folder every this many rounds and
     # persisted in between, so lineage (and recomputation after a lost executor)

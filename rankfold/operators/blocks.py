@@ -43,26 +43,29 @@ def cogroup_blocks(
     item_block: int = 8192,
 ) -> DataFrame:
     """Run ``block_fn(query_rows, item_rows)`` on every block pair of every group
-    present on both sides."""
+    present on both sides. Without group columns all rows are one group."""
     # Fresh column identities, so both sides may come from the same DataFrame.
     queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
     items = items.select(*[F.col(c).alias(c) for c in items.columns])
-    nq = queries.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nq"))
-    ni = items.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_ni"))
-    sizes = nq.join(ni, group_cols).select(
-        *group_cols,
-        F.ceil(F.col("_nq") / F.lit(query_block)).cast("int").alias("_nqb"),
-        F.ceil(F.col("_ni") / F.lit(item_block)).cast("int").alias("_nib"),
-    )
+    if group_cols:
+        nq = queries.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nq"))
+        ni = items.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_ni"))
+        sizes = nq.join(ni, group_cols).select(
+            *group_cols,
+            F.ceil(F.col("_nq") / F.lit(query_block)).cast("int").alias("_nqb"),
+            F.ceil(F.col("_ni") / F.lit(item_block)).cast("int").alias("_nib"),
+        )
+        queries, items = queries.join(sizes, group_cols), items.join(sizes, group_cols)
+    else:
+        sizes = {"_nqb": F.lit(max(1, -(-queries.count() // query_block))), "_nib": F.lit(max(1, -(-items.count() // item_block)))}
+        queries, items = queries.withColumns(sizes), items.withColumns(sizes)
     q = (
-        queries.join(sizes, group_cols)
-        .withColumn("_qb", F.pmod(F.xxhash64(*query_key), F.col("_nqb")).cast("int"))
+        queries.withColumn("_qb", F.pmod(F.xxhash64(*query_key), F.col("_nqb")).cast("int"))
         .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.col("_nib") - 1)))
         .drop("_nqb", "_nib")
     )
     i = (
-        items.join(sizes, group_cols)
-        .withColumn("_ib", F.pmod(F.xxhash64(*item_key), F.col("_nib")).cast("int"))
+        items.withColumn("_ib", F.pmod(F.xxhash64(*item_key), F.col("_nib")).cast("int"))
         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)))
         .drop("_nqb", "_nib")
     )

@@ -123,12 +123,10 @@ def knn_exact(
 ) -> DataFrame:
     """Exact top ``k`` items per query by inner product. ``k`` may be a column of
     the queries. An empty catalogue gives no rows."""
-    q = _queries(queries, query_key, k).withColumn("_g", F.lit(0))
-    i = items.select(F.col(item_key).cast("long").alias("item_id"), F.col("embedding").alias("embedding")).withColumn(
-        "_g", F.lit(0)
-    )
+    q = _queries(queries, query_key, k)
+    i = items.select(F.col(item_key).cast("long").alias("item_id"), "embedding")
     blocks = cogroup_blocks(
-        q, i, ["_g"], ["query_id"], ["item_id"], top_k_block(exclude_self), BLOCK_SCHEMA, query_block, item_block
+        q, i, [], ["query_id"], ["item_id"], top_k_block(exclude_self), BLOCK_SCHEMA, query_block, item_block
     )
     return merge_top_k(blocks)
 

@@ -71,6 +71,24 @@ def assign_sessions(
     )
 
 
+def session_conversion(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per day of the visit's start and device: visits, and those with a purchase.
+
+    A visit's device is that of its earliest event that names one; of equal times
+    the first in byte order counts.
+    """
+    named = F.when(F.col("device_type").isNotNull(), F.struct("timestamp", "device_type"))
+    visits = (
+        assign_sessions(events, "user_id", gap_seconds)
+        .groupBy("user_id", "session_start")
+        .agg(F.min(named).alias("_first"), F.count(F.when(F.col("event_type") == "purchase", 1)).alias("_purchases"))
+    )
+    per_group = visits.groupBy(F.to_date("session_start").alias("day"), F.col("_first.device_type").alias("device_type"))
+    return per_group.agg(
+        F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("_purchases") > 0, 1)).alias("converted")
+    ).withColumn("conversion", F.col("converted") / F.col("visits"))
+
+
 def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per visit with its first and last event time and counts."""
     return (

@@ -8,6 +8,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,11 +113,12 @@ def publish_event_messages(spark: SparkSession, data_dir: str, out_dir: str | No
     """Events as UTF-8 JSON messages, one object per line in a text folder.
 
     The folder stands in for the topic; the returned rows carry each message with
-    its record key.
+    its record key. ``out_dir`` must not exist yet; without it every run gets a
+    folder of its own.
     """
     decoded = decoded_events(spark, data_dir).where(F.col("timestamp").isNotNull())
     messages = ev_ops.event_to_json(decoded)
-    messages.select("value").write.mode("overwrite").text(out_dir or table_dir(spark, "published_events"))
+    messages.select("value").write.text(out_dir or f"{table_dir(spark, 'published_events')}/run={uuid.uuid4().hex}")
     return messages
 
 
@@ -169,6 +172,11 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.user_sessions(decoded_events(spark, data_dir))
 
 
+def session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of visits that end in a purchase, per day and device."""
+    return sessions.session_conversion(decoded_events(spark, data_dir))
+
+
 def item_co_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """'Also viewed' lists: top 20 co-visited items per item."""
     return reports.item_co_views(decoded_events(spark, data_dir))

@@ -220,7 +220,8 @@ FROM decoded WHERE user_id IS NOT NULL AND item_id IS NOT NULL
 GROUP BY user_id, item_id
 """
 
-USER_SESSIONS_SQL = DECODED_EVENTS + """,
+# Every event with the start of its visit, as the CTE marked.
+VISIT_EVENTS = DECODED_EVENTS + """,
 ev AS (
     SELECT *, lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") AS prev
     FROM decoded WHERE "timestamp" IS NOT NULL AND user_id IS NOT NULL
@@ -231,12 +232,25 @@ marked AS (
               OVER (PARTITION BY user_id ORDER BY "timestamp" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
               AS session_start
     FROM ev
-)
+)"""
+
+USER_SESSIONS_SQL = VISIT_EVENTS + """
 SELECT user_id, session_start, max("timestamp") AS last_event, count(*) AS events,
        count(DISTINCT item_id) AS distinct_items, count(*) FILTER (WHERE event_type = 'purchase') AS purchases
 FROM marked GROUP BY user_id, session_start
 """
 
+SESSION_CONVERSION_SQL = VISIT_EVENTS + """,
+visits AS (
+    SELECT session_start, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+           first(device_type ORDER BY "timestamp", device_type) FILTER (WHERE device_type IS NOT NULL) AS device_type
+    FROM marked GROUP BY user_id, session_start
+)
+SELECT CAST(session_start AS DATE) AS day, device_type, count(*) AS visits,
+       count(*) FILTER (WHERE purchases > 0) AS converted, count(*) FILTER (WHERE purchases > 0) / count(*) AS conversion
+FROM visits GROUP BY ALL
+"""
+
 ITEM_CO_VIEWS_SQL = DECODED_EVENTS + """,
 visit_items AS (
     SELECT DISTINCT user_id, session_id, item_id FROM decoded

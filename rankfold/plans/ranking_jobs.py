@@ -31,7 +31,10 @@ def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def featured_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.rank_features(candidates(spark, data_dir), decoded_events(spark, data_dir))
+    """Candidates with their features. They are landed first, as the features read
+    them several times and the search should run once."""
+    found = commit_table(candidates(spark, data_dir), table_dir(spark, "request_candidates"))
+    return ranking.rank_features(found, decoded_events(spark, data_dir))
 
 
 def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +73,8 @@ def ranker_first_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.first_round_gradients(rows)
 
 
-def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    train = rows.where(F.col("received_at") < F.lit(TRAIN_UNTIL))
+def _split(rows: DataFrame, until: dt.datetime = TRAIN_UNTIL) -> tuple[DataFrame, DataFrame]:
+    train = rows.where(F.col("received_at") < F.lit(until))
     evaluation = rows.where((F.col("received_at") >= F.lit(TRAIN_UNTIL)) & (F.col("received_at") < F.lit(EVAL_UNTIL)))
     return train, evaluation
 
@@ -83,30 +86,32 @@ def _model_ndcg(scored: DataFrame) -> DataFrame:
 RANKER_INPUTS = ["event_messages", "recommend_requests", "item_vectors", "user_vectors"]
 
 
-def ranker_root(spark: SparkSession, data_dir: str, params: RankerParams) -> str:
+def ranker_root(spark: SparkSession, data_dir: str, params: RankerParams, until: dt.datetime = TRAIN_UNTIL) -> str:
     """Saved rankers live under a folder keyed by their inputs and settings."""
-    key = input_fingerprint(spark, data_dir, RANKER_INPUTS, f"{params!r}|{TRAIN_UNTIL.isoformat()}")
+    key = input_fingerprint(spark, data_dir, RANKER_INPUTS, f"{params!r}|{until.isoformat()}")
     return f"{table_dir(spark, 'ranker')}/inputs={key}"
 
 
 def fit_ranker(
-    spark: SparkSession, data_dir: str, params: RankerParams = RankerParams(), version: int = 1, reuse: bool = False,
-    rows: DataFrame | None = None,
+    spark: SparkSession, data_dir: str, params: RankerParams = RankerParams(), version: int | None = None,
+    reuse: bool = False, rows: DataFrame | None = None, until: dt.datetime = TRAIN_UNTIL,
 ):
-    """Train on requests before 15 March 2024 and save the model as ``version``.
+    """Train on requests received before ``until`` and save the model as ``version``,
+    or as the next one.
 
-    With ``reuse``, a committed version already trained on the same inputs and
+    With ``reuse``, the latest version already trained on the same inputs and
     settings is loaded instead of training again. Returns the model, the training
     and evaluation rows and the model folder. ``rows`` is an already landed training
     set; without it one is made.
     """
     rows = _training_set_with_time(spark, data_dir) if rows is None else rows
-    train, evaluation = _split(rows)
-    root = ranker_root(spark, data_dir, params)
-    if reuse and version in PairwiseRanker.versions(spark, root):
-        return PairwiseRanker.load(spark, root, version), train, evaluation, root
+    train, evaluation = _split(rows, until)
+    root = ranker_root(spark, data_dir, params, until)
+    saved = PairwiseRanker.versions(spark, root)
+    if reuse and saved:
+        return PairwiseRanker.load(spark, root), train, evaluation, root
     model = train_pairwise_ranker(train, params)
-    model.save(root, version)
+    model.save(root, version or max(saved, default=0) + 1)
     return model, train, evaluation, root
 
 
@@ -149,7 +154,7 @@ def ranker_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _, evaluation, root = fit_ranker(spark, data_dir)
     before = model.score(evaluation, "score_saved").select("request_id", "item_id", "score_saved")
     fresh = spark.newSession()
-    loaded = PairwiseRanker.load(fresh, root, 1)
+    loaded = PairwiseRanker.load(fresh, root)
     _, fresh_evaluation = _split(VersionedTable(fresh, table_dir(spark, "ranking_set")).read())
     after = loaded.score(fresh_evaluation, "score_loaded").select(
         "request_id", "item_id", "score_loaded"

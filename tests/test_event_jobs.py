@@ -26,6 +26,7 @@ CASES = [
     (jobs.event_counts_cube, sql.EVENT_COUNTS_CUBE_SQL),
     (jobs.relevance_labels, sql.RELEVANCE_LABELS_SQL),
     (jobs.user_sessions, sql.USER_SESSIONS_SQL),
+    (jobs.session_conversion, sql.SESSION_CONVERSION_SQL),
     (jobs.item_co_views, sql.ITEM_CO_VIEWS_SQL),
 ]
 
