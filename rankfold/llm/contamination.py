@@ -1,30 +1,36 @@
 """Benchmark questions inside documents, also with other numbers, names or units.
 
 Texts become templates: numbers, units and names turn into typed placeholders.
-Windows of template words are joined by hash. Where a question was given new
-parameters its template still matches, and its slots must agree: one value of the
-question always stands for one value of the document. Windows of the plain lower-case
-words are joined alongside, which finds copies whose capital letters changed.
+Windows of template words are looked up by hash. From each window found, question and
+document are compared word by word, so a changed word costs no more than itself. Where
+a question was given new parameters its template still matches, and its slots must
+agree: one value of the question always stands for one value of the document. The plain
+lower-case words are compared alongside, which finds copies whose capital letters
+changed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from rankfold.llm.arrow_text import byte_codes, chunks, mix, span_hashes, utf8, word_spans
+from rankfold.llm.arrow_text import byte_codes, chunks, gather_spans, mix, span_hashes, utf8, word_spans
 from rankfold.llm.landing import land
 
 WINDOW = 5
 LEAST_SHARE = 0.8
+LONG_RUN = 20
 LEAST_ORDINARY = 2
-#: Benchmark windows that one pass over the documents looks for.
-PASS_WINDOWS = 2_000_000
+#: Benchmark text that one pass over the documents looks for.
+PASS_CHARACTERS = 8_000_000
+#: Words that are compared at a time.
+STEP = 1 << 20
 UNITS = """mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h hr hrs hour hours minute minutes second seconds day
 days week weeks month months year years km/h kmh mph hz khz mhz ghz kb mb gb tb w kw v a k c f pa bar j kj cal kcal usd
 eur gbp dollar dollars euro euros pound pounds cent cents percent metre metres meter meters mile miles inch inches foot
@@ -53,89 +59,199 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(_hash_words(data, offsets[:-1], offsets[1:]))
 
 
-class Windows:
-    """Windows of a chunk of texts: ``row`` and ``word`` number where each starts, its
-    ``plain`` and its ``template`` hash (0 where it has too few ordinary words)."""
+@dataclass
+class Stream:
+    """The words of a chunk of texts in a form in which they can be compared.
 
-    def __init__(self, texts: pa.Array):
-        data, offsets = utf8(texts)
-        starts, ends, row = word_spans(data, offsets, _SEPARATOR)
-        self.words = _hash_words(data, starts, ends)
-        units = _unit_hashes()
-        count = lambda table: np.r_[0, np.cumsum(table[data])]
-        digits, stops = count(_DIGIT), count(_STOP)
-        number = digits[ends] > digits[starts]
-        unit = units[np.minimum(np.searchsorted(units, self.words), len(units) - 1)] == self.words
-        first = data[starts] if len(starts) else np.zeros(0, np.uint8)
-        second = data[np.minimum(starts + 1, len(data) - 1)] if len(starts) else first
-        capital = ((first >= 65) & (first < 91)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-        inside = np.r_[False, (row[1:] == row[:-1]) & (stops[starts[1:]] == stops[ends[:-1]])] if len(row) else capital
-        self.slot = np.select([number, unit, capital & inside], [_NUMBER, _UNIT, _NAME], np.uint64(0))
-        n = max(0, len(row) - WINDOW + 1)
-        at = np.flatnonzero(row[:n] == row[WINDOW - 1 :]) if n else np.zeros(0, np.int64)
-        self.at, self.row = at, row[at]
-        self.word = at - np.searchsorted(row, self.row)
-        ordinary = np.r_[0, np.cumsum(self.slot == 0)]
-        self.plain = self._join(self.words, at, np.uint64(11))
-        template = self._join(np.where(self.slot > 0, self.slot, self.words), at, np.uint64(11))
-        self.template = np.where(ordinary[at + WINDOW] - ordinary[at] >= LEAST_ORDINARY, template, np.uint64(0))
-
-    @staticmethod
-    def _join(words: np.ndarray, at: np.ndarray, total: np.uint64) -> np.ndarray:
-        total = np.full(len(at), total)
+    ``codes`` are word hashes or, for slots, their type. ``values`` tell what fills a
+    slot and are 0 elsewhere. ``row`` is the text of each word and ``first`` the number
+    of the plain word it starts with. Only windows with a ``telling`` word are searched.
+    """
+
+    codes: np.ndarray
+    values: np.ndarray
+    row: np.ndarray
+    first: np.ndarray
+    telling: np.ndarray
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Place and hash of all windows that have enough ordinary words."""
+        n = len(self.row) - WINDOW + 1
+        if n <= 0:
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        total = np.full(n, 11, np.uint64)
         with np.errstate(over="ignore"):
             for i in range(WINDOW):
-                total = mix(total * np.uint64(31) + words[at + i])
-        return total
+                total = mix(total * np.uint64(31) + self.codes[i : i + n])
+        telling, slots = (np.r_[0, np.cumsum(x)] for x in (self.telling, self.values > 0))
+        good = (self.row[:n] == self.row[WINDOW - 1 :]) & (telling[WINDOW:] > telling[:n]) & (slots[WINDOW:] - slots[:n] <= WINDOW - LEAST_ORDINARY)
+        at = np.flatnonzero(good)
+        return at, total[at]
+
+
+def streams(texts: pa.Array) -> list[Stream]:
+    """The plain words of the texts, and their template."""
+    data, offsets = utf8(texts)
+    starts, ends, row = word_spans(data, offsets, _SEPARATOR)
+    words = _hash_words(data, starts, ends)
+    plain = Stream(words, np.zeros(len(row), np.uint64), row, np.arange(len(row) + 1), np.ones(len(row), bool))
+    if not len(row):
+        return [plain, plain]
+    units = _unit_hashes()
+    digits, stops = (np.r_[0, np.cumsum(table[data])] for table in (_DIGIT, _STOP))
+    number = digits[ends] > digits[starts]
+    unit = units[np.minimum(np.searchsorted(units, words), len(units) - 1)] == words
+    first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
+    capital = ((first >= 65) & (first < 91)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
+    inside = np.r_[False, (row[1:] == row[:-1]) & (stops[starts[1:]] == stops[ends[:-1]])]
+    slot = np.select([number, unit, capital & inside], [_NUMBER, _UNIT, _NAME], np.uint64(0))
+    return [plain, Stream(np.where(slot > 0, slot, words), np.where(slot > 0, words, np.uint64(0)), row, plain.first, slot > 0)]
 
-    def rows(self, keys: pa.Array, known: np.ndarray | None = None) -> pa.RecordBatch:
-        """Key, window hash, word number and slot values of all windows, or of those
-        whose hash is in the sorted array ``known``."""
-        hashes, index = np.r_[self.plain, self.template], np.tile(np.arange(len(self.at)), 2)
-        template = np.arange(len(hashes)) >= len(self.at)
-        keep = ~template | ((self.template != self.plain) & (self.template > 0))[index]
-        if known is not None:
-            keep &= known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
-        hashes, index, template = hashes[keep], index[keep], template[keep]
-        around = self.at[index][:, None] + np.arange(WINDOW)
-        filled = (self.slot[around] > 0) & template[:, None] if len(index) else np.zeros((0, WINDOW), bool)
-        slots = pa.ListArray.from_arrays(np.r_[0, np.cumsum(filled.sum(1))].astype(np.int32), pa.array(self.words[around][filled].view(np.int64)))
-        return pa.RecordBatch.from_arrays([keys.take(pa.array(self.row[index])), pa.array(hashes.view(np.int64)), pa.array(self.word[index]), slots], names=["key", "window", "word", "slots"])
 
+def _slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive slices whose sizes add up to about ``STEP`` or less."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + STEP, side="right")))
+        yield slice(start, stop)
+        start = stop
+
+
+def _distinct(*columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of some columns, sorted by the first, then the next."""
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return [c[new] for c in columns]
+
+
+class Items:
+    """Benchmark texts with their windows sorted by hash, to be found in other texts."""
+
+    def __init__(self, texts: pa.Array):
+        self.streams = streams(texts)
+        self.bounds = [np.searchsorted(s.row, np.arange(len(texts) + 1)) for s in self.streams]
+        self.words = np.diff(self.bounds[0])
+        self.windows = []
+        for s in self.streams:
+            at, hashes = s.windows()
+            order, known = np.argsort(hashes), np.zeros(1 << 20, bool)
+            known[hashes >> np.uint64(44)] = True
+            self.windows.append((at[order], hashes[order], known))
 
-def _windows(texts: DataFrame, known=None) -> DataFrame:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, limit=2 << 20):
-            yield Windows(part.column(1)).rows(part.column(0), known.value if known else None)
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, item and share of the item's words for every text that holds one."""
+        none = np.zeros(0, np.int64)
+        covered, long = [(none, none, none)], [(none, none)]
+        for i, text in enumerate(streams(texts)):
+            row, item, start = self._lines(i, text)
+            for part in _slices(np.diff(self.bounds[i])[item]):
+                words, runs = self._compare(i, text, row[part], item[part], start[part])
+                covered.append(words)
+                long.append(runs)
+        row, item, _ = _distinct(*map(np.concatenate, zip(*covered)))
+        new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (item[1:] != item[:-1])][: len(row)])
+        row, item, met = row[new], item[new], np.diff(np.r_[new, len(row)])
+        share = met / self.words[item]
+        pair, runs = row * len(self.words) + item, np.concatenate([r * len(self.words) + i for r, i in long])
+        held = (share >= LEAST_SHARE) | np.isin(pair, runs)
+        return row[held], item[held], share[held]
 
-    return texts.mapInArrow(run, f"key {texts.schema[0].dataType.simpleString()}, window long, word long, slots array<long>")
+    def _lines(self, i: int, text: Stream) -> list[np.ndarray]:
+        """Where texts and items have a window in common: row, item, and the place in
+        the text at which the item's first word would stand."""
+        place, hashes, known = self.windows[i]
+        at, wanted = text.windows()
+        maybe = known[wanted >> np.uint64(44)]
+        at, wanted = at[maybe], wanted[maybe]
+        low = np.searchsorted(hashes, wanted)
+        n = np.searchsorted(hashes, wanted, side="right") - low
+        at, low, n = at[n > 0], low[n > 0], n[n > 0]
+        lines = [[np.zeros(0, np.int64)] * 3]
+        for part in _slices(n):
+            own, other = place[gather_spans(low[part], n[part])], np.repeat(at[part], n[part])
+            item = self.streams[i].row[own]
+            lines.append(_distinct(text.row[other], item, other - own + self.bounds[i][item]))
+        return _distinct(*map(np.concatenate, zip(*lines)))
+
+    def _compare(self, i: int, text: Stream, row: np.ndarray, item: np.ndarray, start: np.ndarray) -> tuple[tuple, tuple]:
+        """Words of the items that equal the text's along the given lines, as row, item
+        and word; and row and item of those with an unbroken run of ``LONG_RUN`` words.
+
+        Equal words count in matching windows and up to ``WINDOW`` words around them.
+        A line on which a slot's value stands for two values of the text is left out.
+        """
+        own, begin = self.streams[i], self.bounds[i][item]
+        size = self.bounds[i][item + 1] - begin
+        line, k = np.repeat(np.arange(len(item)), size), gather_spans(begin, size)
+        at = start[line] + k - begin[line]
+        there = np.clip(at, 0, len(text.row) - 1)
+        same = (at == there) & (text.row[there] == row[line]) & (text.codes[there] == own.codes[k])
+        value = own.values[k]
+        equal, ordinary = (np.r_[0, np.cumsum(x)] for x in (same, same & (value == 0)))
+        left, right = np.arange(len(k)), np.minimum(np.arange(len(k)) + WINDOW, len(k))
+        stop = np.cumsum(size)[line]
+        window = np.flatnonzero((left + WINDOW <= stop) & (equal[right] - equal[left] == WINDOW) & (ordinary[right] - ordinary[left] >= LEAST_ORDINARY))
+
+        def spread(by: int) -> np.ndarray:
+            low = np.maximum(window - by, (stop - size[line])[window])
+            high = np.minimum(window + WINDOW + by, stop[window])
+            return np.cumsum(np.bincount(low, minlength=len(k) + 1) - np.bincount(high, minlength=len(k) + 1))[:-1] > 0
+
+        run, near = spread(0), same & spread(WINDOW)
+        filled = near & (value > 0)
+        a, b, _ = _distinct(line[filled], value[filled].view(np.int64), text.values[there[filled]].view(np.int64))
+        torn = np.zeros(len(item), bool)
+        torn[a[1:][(a[1:] == a[:-1]) & (b[1:] == b[:-1])]] = True
+        run, near = run & ~torn[line], near & ~torn[line]
+
+        width = own.first[k + 1] - own.first[k]
+        number = np.cumsum(np.r_[True, (run[1:] != run[:-1]) | (line[1:] != line[:-1])][: len(k)]) - 1
+        long = line[run & (np.bincount(number, width * run)[number] >= LONG_RUN)]
+        words = gather_spans(own.first[k[near]], width[near])
+        line = np.repeat(line[near], width[near])
+        return (row[line], item[line], words), tuple(_distinct(row[long], item[long]))
+
+
+def _blocks(rows: Iterable[Row]) -> Iterator[list[Row]]:
+    """Rows in lists of about ``PASS_CHARACTERS`` characters of text."""
+    block, size = [], 0
+    for row in rows:
+        block.append(row)
+        size += len(row.text)
+        if size >= PASS_CHARACTERS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """Documents that hold a benchmark item: ``key``, ``item`` and ``share``, the part
-    of the item's windows found with agreeing slots, from ``LEAST_SHARE`` up.
+    of the item's words that the document repeats in place.
+
+    An item is held if that part is ``LEAST_SHARE`` or more, so single words may differ,
+    or if ``LONG_RUN`` of its words stand in the document without a break.
 
     Items of fewer than ``WINDOW`` words can't be told from ordinary language and are
     not searched. Rows with a null key or text match nothing, repeated rows count
     once, and other columns are ignored.
     """
-    items = benchmark.select(F.col(item).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null").distinct()
-    items = land(_windows(items).withColumnsRenamed({"key": "item", "word": "place", "slots": "given"}), "benchmark-windows")
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
-    hashes, hits = items.select("window").distinct().sort("window").toLocalIterator(), None
-    while block := [r.window for r in islice(hashes, PASS_WINDOWS)]:
-        known = docs.sparkSession.sparkContext.broadcast(np.sort(np.array(block, np.int64).view(np.uint64)))
-        found = land(_windows(texts, known), "window-hits")
-        hits = found if hits is None else hits.union(found)
-    if hits is None:
-        return docs.select(F.col(key), F.lit(None).cast(benchmark.schema[item].dataType).alias(item), F.lit(0.0).alias("share")).limit(0)
+    items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).where("item is not null and text is not null").distinct()
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
+    names, found = to_arrow_type(items.schema["item"].dataType), None
+    for block in _blocks(items.toLocalIterator()):
+        known = docs.sparkSession.sparkContext.broadcast((Items(pa.array([r.text for r in block])), pa.array([r.item for r in block], names)))
 
-    sizes = items.groupBy("item").agg(F.countDistinct("place").alias("places"))
-    met = hits.join(items, "window").withColumn("shift", F.col("word") - F.col("place"))
-    values = met.where(F.size("slots") > 0).select("key", "item", "shift", F.explode(F.arrays_zip("given", "slots")).alias("v"))
-    torn = values.groupBy("key", "item", "shift", "v.given").agg(F.min("v.slots").alias("low"), F.max("v.slots").alias("high")).where("low != high")
-    agreeing = met.where(F.size("slots") > 0).join(torn.select("key", "item", "shift").distinct(), ["key", "item", "shift"], "left_anti")
-    agreeing = agreeing.unionByName(met.where(F.size("slots") == 0))
-    covered = agreeing.groupBy("key", "item").agg(F.countDistinct("place").alias("met")).join(sizes, "item")
-    share = F.col("met") / F.col("places")
-    return covered.where(share >= LEAST_SHARE).select(F.col("key").alias(key), F.col("item").alias(item), share.alias("share"))
+        def run(batches: Iterable[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
+            for part in chunks(batches, limit=2 << 20):
+                row, number, share = known.value[0].find(part.column(1))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), known.value[1].take(pa.array(number)), pa.array(share)], names=["key", "item", "share"])
+
+        hits = land(texts.mapInArrow(run, f"key {texts.schema[0].dataType.simpleString()}, item {items.schema[0].dataType.simpleString()}, share double"), "benchmark-hits")
+        known.destroy()
+        found = hits if found is None else found.union(hits)
+    if found is None:
+        return docs.select(F.col(key), F.lit(None).cast(benchmark.schema[item].dataType).alias(item), F.lit(0.0).alias("share")).limit(0)
+    return found.groupBy(F.col("key").alias(key), F.col("item").alias(item)).agg(F.max("share").alias("share"))

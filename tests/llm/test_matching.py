@@ -107,6 +107,22 @@ def test_benchmark_items_with_new_parameters(spark, no_docs):
     assert contamination.contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
 
+def _held(spark, items, texts):
+    """Pairs of text and item number, both from 0, where the text holds the item."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(r.doc_id, r.item_id) for r in contamination.contaminated_documents(docs, benchmark).collect()}
+
+
+def test_benchmark_items_with_a_changed_word_or_in_part(spark):
+    item = "which river does the old stone bridge cross before it reaches the harbour town".split()
+    changed = [" ".join(["so", "then", *item[:i], "other", *item[i + 1 :], "and", "more"]) for i in range(len(item))]
+    assert _held(spark, [" ".join(item)], changed) == {(i, 0) for i in range(len(item))}
+    passage = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(59)]
+    parts = [" ".join(passage[10:50]), " ".join(passage[10:22]), " ".join(reversed(passage))]
+    assert _held(spark, [" ".join(passage)], parts) == {(0, 0)}
+
+
 def test_nearest_vectors_with_ties(spark):
     rng = random.Random(4)
     rows = [(i, [rng.randrange(-9, 9) for _ in range(6)] if i % 3 else [3, 1, 0, 0, 2, 1]) for i in range(400)]
