@@ -41,6 +41,8 @@ _LETTER = np.isin(_BYTES | 32, range(97, 123)) & (_BYTES < 128)
 _DIGIT = (_BYTES >= 48) & (_BYTES < 58)
 _SEPARATOR = ~(_LETTER | _DIGIT | (_BYTES >= 128))
 _STOP = np.isin(_BYTES, list(b".!?:\n"))
+_MARK = np.isin(_BYTES, list(b".,"))
+_JOINT = np.isin(_BYTES, list(b" -'"))
 _CODES = byte_codes()
 _CODES[65:91] = _CODES[97:123]
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
@@ -89,14 +91,23 @@ class Stream:
         return at, total[at]
 
 
+def _whole_numbers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words with the parts of numbers such as 3.5 or 1,200 put together."""
+    after, before = starts[1:], ends[:-1]
+    part = (row[1:] == row[:-1]) & (after == before + 1) & _MARK[data[before % len(data)]] & _DIGIT[data[before - 1]] & _DIGIT[data[after]]
+    return starts[np.r_[True, ~part]], ends[np.r_[~part, True]], row[np.r_[True, ~part]]
+
+
 def streams(texts: pa.Array) -> list[Stream]:
-    """The plain words of the texts, and their template."""
+    """The plain words of the texts and two templates. In the first, capitalised words
+    inside sentences are names; in the second, those that start a sentence are too."""
     data, offsets = utf8(texts)
     starts, ends, row = word_spans(data, offsets, _SEPARATOR)
-    words = _hash_words(data, starts, ends)
-    plain = Stream(words, np.zeros(len(row), np.uint64), row, np.arange(len(row) + 1), np.ones(len(row), bool))
     if not len(row):
-        return [plain, plain]
+        none = np.zeros(0, np.uint64)
+        return [Stream(none, none, row, np.zeros(1, np.int64), none > 0)] * 3
+    starts, ends, row = _whole_numbers(data, starts, ends, row)
+    words = _hash_words(data, starts, ends)
     units = _unit_hashes()
     digits, stops = (np.r_[0, np.cumsum(table[data])] for table in (_DIGIT, _STOP))
     number = digits[ends] > digits[starts]
@@ -104,8 +115,19 @@ def streams(texts: pa.Array) -> list[Stream]:
     first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
     capital = ((first >= 65) & (first < 91)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
     inside = np.r_[False, (row[1:] == row[:-1]) & (stops[starts[1:]] == stops[ends[:-1]])]
-    slot = np.select([number, unit, capital & inside], [_NUMBER, _UNIT, _NAME], np.uint64(0))
-    return [plain, Stream(np.where(slot > 0, slot, words), np.where(slot > 0, words, np.uint64(0)), row, plain.first, slot > 0)]
+    joined = np.r_[False, (row[1:] == row[:-1]) & (starts[1:] == ends[:-1] + 1) & _JOINT[data[starts[1:] - 1]]]
+
+    def template(names: np.ndarray, telling: np.ndarray) -> Stream:
+        """A run of names is one slot with the value of its first word."""
+        slot = np.select([number, unit, names], [_NUMBER, _UNIT, _NAME], np.uint64(0))
+        name = slot == _NAME
+        at = np.flatnonzero(~(joined & name & np.r_[False, name[:-1]]))
+        filled = slot[at] > 0
+        return Stream(np.where(filled, slot[at], words[at]), np.where(filled, words[at], np.uint64(0)), row[at], np.r_[at, len(row)], filled & telling[at])
+
+    every = np.ones(len(row), bool)
+    plain = Stream(words, np.zeros(len(row), np.uint64), row, np.arange(len(row) + 1), every)
+    return [plain, template(capital & inside, every), template(capital, capital & ~inside)]
 
 
 def _slices(sizes: np.ndarray) -> Iterator[slice]:

@@ -123,6 +123,19 @@ def test_benchmark_items_with_a_changed_word_or_in_part(spark):
     assert _held(spark, [" ".join(passage)], parts) == {(0, 0)}
 
 
+def test_benchmark_items_with_other_names_and_numbers(spark):
+    apples = "{0} has {1} apples. {2} has {3} apples. How many apples do they have together?"
+    market = "At the market {0} sells {1} pears, then {0} buys {2} plums and walks home."
+    texts = [
+        apples.format("Sam", 7, "Emma", 9),
+        apples.format("Mary Ann", "1,250", "Tom", "3.5"),
+        market.format("Mary Ann", 12, "1,200"),
+        market.format("Zoë", "4.25", 7),
+        "Sam has 7 apples, and nobody knows how many apples Emma will have.",
+    ]
+    assert _held(spark, [apples.format("John", 5, "Mary", 3), market.format("Paul", "3.5", 80)], texts) == {(0, 0), (1, 0), (2, 1), (3, 1)}
+
+
 def test_nearest_vectors_with_ties(spark):
     rng = random.Random(4)
     rows = [(i, [rng.randrange(-9, 9) for _ in range(6)] if i % 3 else [3, 1, 0, 0, 2, 1]) for i in range(400)]
