@@ -45,6 +45,9 @@ _MARK = np.isin(_BYTES, list(b".,"))
 _JOINT = np.isin(_BYTES, list(b" -'"))
 _CODES = byte_codes()
 _CODES[65:91] = _CODES[97:123]
+#: Bounds of code points: scripts written without spaces, and punctuation beyond ASCII.
+_SPACELESS = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x1950, 0x19E0, 0x1A20, 0x1AB0, 0x3005, 0x3008, 0x3040, 0x30FB, 0x30FC, 0x3100, 0x31F0, 0x3200, 0x3400, 0x4DC0, 0x4E00, 0xA000, 0xA9E0, 0xAA00, 0xAA60, 0xAAE0, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000])
+_PUNCTUATION = np.array([0x2000, 0x200C, 0x200E, 0x2070, 0x3000, 0x3005, 0x3008, 0x3020, 0x30FB, 0x30FC, 0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66])
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
@@ -78,19 +81,40 @@ class Stream:
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Place and hash of all windows that have enough ordinary words."""
-        n = len(self.row) - WINDOW + 1
+        at, hashes = self.sequences(WINDOW)
+        telling, slots = (np.r_[0, np.cumsum(x)] for x in (self.telling, self.values > 0))
+        good = (telling[at + WINDOW] > telling[at]) & (slots[at + WINDOW] - slots[at] <= WINDOW - LEAST_ORDINARY)
+        return at[good], hashes[good]
+
+    def sequences(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Place and hash of every ``size`` words in a row."""
+        n = len(self.row) - size + 1
         if n <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         total = np.full(n, 11, np.uint64)
         with np.errstate(over="ignore"):
-            for i in range(WINDOW):
+            for i in range(size):
                 total = mix(total * np.uint64(31) + self.codes[i : i + n])
-        telling, slots = (np.r_[0, np.cumsum(x)] for x in (self.telling, self.values > 0))
-        good = (self.row[:n] == self.row[WINDOW - 1 :]) & (telling[WINDOW:] > telling[:n]) & (slots[WINDOW:] - slots[:n] <= WINDOW - LEAST_ORDINARY)
-        at = np.flatnonzero(good)
+        at = np.flatnonzero(self.row[:n] == self.row[size - 1 :])
         return at, total[at]
 
 
+def _split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word. In scripts without spaces each character is one."""
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return word_spans(data, offsets, _SEPARATOR)
+    four = data[lead] >= 0xF0
+    a, b, c, d = (data[np.minimum(lead + i, len(data) - 1)].astype(np.int64) & 63 for i in range(4))
+    point = np.where(four, (a & 7) << 18 | b << 12 | c << 6 | d, (a & 15) << 12 | b << 6 | c)
+    single, mark = (np.searchsorted(bounds, point, side="right") % 2 == 1 for bounds in (_SPACELESS, _PUNCTUATION))
+    spaced = data.copy()
+    spaced[(lead[mark][:, None] + np.arange(3)).ravel()] = 32
+    cuts = np.r_[offsets, lead[single], (lead + 3 + four)[single]]
+    starts, ends, _ = word_spans(spaced, cuts, _SEPARATOR)
+    return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
+
+
 def _whole_numbers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words with the parts of numbers such as 3.5 or 1,200 put together."""
     after, before = starts[1:], ends[:-1]
@@ -102,7 +126,7 @@ def streams(texts: pa.Array) -> list[Stream]:
     """The plain words of the texts and two templates. In the first, capitalised words
     inside sentences are names; in the second, those that start a sentence are too."""
     data, offsets = utf8(texts)
-    starts, ends, row = word_spans(data, offsets, _SEPARATOR)
+    starts, ends, row = _split(data, offsets)
     if not len(row):
         none = np.zeros(0, np.uint64)
         return [Stream(none, none, row, np.zeros(1, np.int64), none > 0)] * 3
@@ -161,12 +185,20 @@ class Items:
             order, known = np.argsort(hashes), np.zeros(1 << 20, bool)
             known[hashes >> np.uint64(44)] = True
             self.windows.append((at[order], hashes[order], known))
+        self.short = {}
+        for size in range(1, WINDOW):
+            at, hashes = self.streams[0].sequences(size)
+            whole = self.words[self.streams[0].row[at]] == size
+            if whole.any():
+                order = np.argsort(hashes[whole])
+                self.short[size] = self.streams[0].row[at[whole][order]], hashes[whole][order]
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, item and share of the item's words for every text that holds one."""
         none = np.zeros(0, np.int64)
         covered, long = [(none, none, none)], [(none, none)]
-        for i, text in enumerate(streams(texts)):
+        forms = streams(texts)
+        for i, text in enumerate(forms):
             row, item, start = self._lines(i, text)
             for part in _slices(np.diff(self.bounds[i])[item]):
                 words, runs = self._compare(i, text, row[part], item[part], start[part])
@@ -178,7 +210,20 @@ class Items:
         share = met / self.words[item]
         pair, runs = row * len(self.words) + item, np.concatenate([r * len(self.words) + i for r, i in long])
         held = (share >= LEAST_SHARE) | np.isin(pair, runs)
-        return row[held], item[held], share[held]
+        short = self._find_short(forms[0])
+        return np.r_[row[held], short[0]], np.r_[item[held], short[1]], np.r_[share[held], np.ones(len(short[0]))]
+
+    def _find_short(self, text: Stream) -> list[np.ndarray]:
+        """Row and item where all words of an item without windows stand in a row."""
+        pairs = [[np.zeros(0, np.int64)] * 2]
+        for size, (items, hashes) in self.short.items():
+            at, wanted = text.sequences(size)
+            low = np.searchsorted(hashes, wanted)
+            hit = hashes[np.minimum(low, len(hashes) - 1)] == wanted
+            row, low = _distinct(text.row[at[hit]], low[hit])
+            n = np.searchsorted(hashes, hashes[low], side="right") - low
+            pairs.append([np.repeat(row, n), items[gather_spans(low, n)]])
+        return list(map(np.concatenate, zip(*pairs)))
 
     def _lines(self, i: int, text: Stream) -> list[np.ndarray]:
         """Where texts and items have a window in common: row, item, and the place in
@@ -256,9 +301,10 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, key: str = "do
     An item is held if that part is ``LEAST_SHARE`` or more, so single words may differ,
     or if ``LONG_RUN`` of its words stand in the document without a break.
 
-    Items of fewer than ``WINDOW`` words can't be told from ordinary language and are
-    not searched. Rows with a null key or text match nothing, repeated rows count
-    once, and other columns are ignored.
+    Items of fewer than ``WINDOW`` words are held where all their words stand in a row,
+    so an item of one common word is held by every text with that word. In scripts
+    without spaces characters count as words. Rows with a null key or text match
+    nothing, repeated rows count once, and other columns are ignored.
     """
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).where("item is not null and text is not null").distinct()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")

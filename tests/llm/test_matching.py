@@ -102,7 +102,7 @@ def test_benchmark_items_with_new_parameters(spark, no_docs):
         (5, "too short"), (6, None), (None, question),
     ]
     found = contamination.contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1)}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1), (5, 2)}
     assert contamination.contaminated_documents(no_docs, benchmark).count() == 0
     assert contamination.contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
@@ -136,6 +136,19 @@ def test_benchmark_items_with_other_names_and_numbers(spark):
     assert _held(spark, [apples.format("John", 5, "Mary", 3), market.format("Paul", "3.5", 80)], texts) == {(0, 0), (1, 0), (2, 1), (3, 1)}
 
 
+def test_short_benchmark_items_and_scripts_without_spaces(spark):
+    items = ["Solve 3x + 5 = 20", "小明有五个苹果，他又买了三个，现在一共有多少个苹果？", "เมืองหลวงของประเทศไทยคือเมืองอะไร", "東京", "?!", "Solve 3x + 5 = 20."]
+    texts = [
+        "Homework: solve 3x + 5 = 20, then rest.",
+        "练习题。小明有五个苹果，他又买了三个，现在一共有多少个苹果？请回答。",
+        "练习题。小明有五个苹果，他又买了四个，现在一共有多少个苹果？请回答。",
+        "ข้อสอบ: เมืองหลวงของประเทศไทยคือเมืองอะไร ตอบ",
+        "昨日は東京へ行きました。",
+        "Solve 3x + 6 = 20 ?!", "小明昨天去了学校。", "",
+    ]
+    assert _held(spark, items, texts) == {(0, 0), (0, 5), (1, 1), (2, 1), (3, 2), (4, 3)}
+
+
 def test_nearest_vectors_with_ties(spark):
     rng = random.Random(4)
     rows = [(i, [rng.randrange(-9, 9) for _ in range(6)] if i % 3 else [3, 1, 0, 0, 2, 1]) for i in range(400)]
