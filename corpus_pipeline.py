@@ -19,11 +19,12 @@ from rankfold.sources.tables import read_input
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null, empty and letterless texts. Missing ``lang``
-    values are filled with the prediction."""
+    values are filled with the prediction, or stay null where no document has one to
+    learn from."""
     model = language_id.train_language_model(docs, language_id.read_pieces(tokenizer_file(PIECE_MODEL)))
     found = language_id.identify_language(docs.select(F.struct("*").alias("row"), "text"), model, key="row")
-    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*(lang if c == "lang" else f"row.{c}" for c in docs.columns))
+    lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))).alias("lang")
+    return found.where("score > 0").select(*(lang if c == "lang" else f"row.{c}" for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,3 +20,10 @@ def test_stages_keep_clean_documents(spark, docs):
     assert set(found) == {i for i, _, _ in DOCS} - {2, 3, 4, 5}
     assert all(r.ids[-1] == 2 and r.n_tokens == len(r.ids) for r in found.values())
     assert 4 <= len(corpus_pipeline.STAGES) <= 5
+
+
+def test_documents_without_any_known_language_stay(spark, docs):
+    rows = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_languages(spark, rows, "").collect()
+    assert {r.doc_id for r in kept} == {i for i, _, _ in DOCS} - {3, 4, 5}
+    assert all(r.lang is None for r in kept)
