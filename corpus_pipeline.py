@@ -2,7 +2,9 @@
 
 Each stage takes all documents that its predecessor kept and returns them without
 those it rejects. Its result is written to the shared folder before the next stage
-reads it, so a lost executor or a restart never repeats earlier stages.
+reads it, so a lost executor or a restart never repeats earlier stages. The first stage
+numbers the rows in ``row_id``; later ones tell them apart by it, as a doc_id can be null
+or repeated. The last stage leaves it out.
 """
 
 from __future__ import annotations
@@ -24,25 +26,28 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.train_language_model(docs, language_id.read_pieces(tokenizer_file(PIECE_MODEL)))
     found = language_id.identify_language(docs.select(F.struct("*").alias("row"), "text"), model, key="row")
     lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))).alias("lang")
-    return found.where("score > 0").select(*(lang if c == "lang" else f"row.{c}" for c in docs.columns))
+    kept = found.where("score > 0").select(*(lang if c == "lang" else f"row.{c}" for c in docs.columns))
+    return kept.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles, directly or
     through others, keep the one with the smallest doc_id."""
-    groups = shingle_join.similar_documents(docs)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    groups = shingle_join.similar_documents(docs, key="row_id").join(docs.select("row_id", "doc_id"), "row_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_id")
+    return docs.join(kept, "row_id", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, copied or with new parameters."""
-    leaks = contamination.contaminated_documents(docs, read_input(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    leaks = contamination.contaminated_documents(docs, read_input(spark, sf_dir, "benchmark"), key="row_id")
+    return docs.join(leaks.select("row_id"), "row_id", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace passwords, keys and tokens in the texts; every document stays."""
-    clean = secret_scan.mask_secrets(docs, secret_scan.scan_documents(docs))
+    clean = secret_scan.mask_secrets(docs, secret_scan.scan_documents(docs, key="row_id"), key="row_id")
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rankfold.llm.landing import run_folder
+from rankfold.llm.landing import land, run_folder
 from tests.llm.conftest import DOCS
 
 
@@ -27,3 +27,19 @@ def test_documents_without_any_known_language_stay(spark, docs):
     kept = corpus_pipeline.keep_languages(spark, rows, "").collect()
     assert {r.doc_id for r in kept} == {i for i, _, _ in DOCS} - {3, 4, 5}
     assert all(r.lang is None for r in kept)
+
+
+def test_rows_with_repeated_or_missing_ids(spark):
+    folder = run_folder(spark, "pipeline-test")
+    question = "Which river does the old stone bridge cross before it reaches the harbour town?"
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    story = "The ferry left the island at noon and came back in the evening with fresh bread."
+    # The password is made up for this test.
+    secret = "Notes for the office door: password = madeup1234 and please close the window."
+    rows = [(None, story), (7, story), (7, story), (7, story), (None, secret), (None, f"Quiz. {question} {secret}")]
+    docs = spark.createDataFrame([(i, t, "en", len(t)) for i, t in rows], "doc_id long, text string, lang string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = land(stage(spark, docs, folder), name)
+    masked = "Notes for the office door: [secret] and please close the window."
+    assert sorted((r.text, str(r.doc_id)) for r in docs.collect()) == [(masked, "None"), (story, "7")]
+    assert corpus_pipeline.encode(spark, docs, folder).columns == ["doc_id", "n_tokens", "ids"]
