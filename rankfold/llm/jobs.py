@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfold.llm import contamination, language_id, piece_codec, quality, repeats, secret_scan, shingle_join, token_counts, top_k, warc
+from rankfold.llm import (
+    contamination,
+    importance,
+    language_id,
+    line_repeats,
+    piece_codec,
+    quality,
+    repeats,
+    secret_scan,
+    shingle_join,
+    token_counts,
+    top_k,
+    warc,
+    word_runs,
+)
 from rankfold.session import prepare
 from rankfold.sources.tables import read_input
 
@@ -104,3 +118,34 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones."""
     cut = repeats.remove_repeats(read_input(prepare(spark), data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines of earlier ones."""
+    cut = line_repeats.remove_repeated_lines(read_input(prepare(spark), data_dir, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_run_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the one with most
+    repeats, and digests of all runs and of the text with each run cut to one period."""
+    found = word_runs.collapse_runs(docs)
+    repeats_first = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    best = found.withColumn("best", F.array_max(repeats_first))
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn with preference for words of the benchmark."""
+    docs = read_input(prepare(spark), data_dir, "documents")
+    return importance.resample(docs, read_input(spark, data_dir, "benchmark"))
