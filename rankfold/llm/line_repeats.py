@@ -16,8 +16,9 @@ from pyspark.sql.window import Window
 from rankfold.llm.landing import land
 
 LEAST_LENGTH = 10
-#: Lines that make up more than this part of all lines are settled before the shuffle.
+#: Lines that make up more than one in so many are settled without a shuffle.
 HOT_SHARE = 5000
+SAMPLE = 2_000_000
 _BLANKS = " \t\n\x0b\x0c\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -28,10 +29,14 @@ def _lower_ascii(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
 
 
-def _hot_firsts(lines: DataFrame) -> DataFrame:
-    """First document of each very frequent line: at most ``HOT_SHARE`` rows."""
-    frequent = lines.select(F.expr(f"explode(approx_top_k(a, {HOT_SHARE}, {16 * HOT_SHARE}).item)").alias("a"))
-    return lines.join(F.broadcast(frequent), "a").groupBy("a", "b").agg(F.min("doc").alias("first"))
+def _frequent_firsts(lines: DataFrame) -> DataFrame:
+    """First document of each line that makes up more than a ``HOT_SHARE``-th of about
+    ``SAMPLE`` lines: fewer than ``HOT_SHARE`` rows. The sample only decides which lines
+    are settled this way; their first documents come from all lines."""
+    total = lines.count()
+    some = lines.select("a").sample(min(1.0, SAMPLE / max(total, 1)), seed=1).groupBy("a").count()
+    frequent = some.where(F.col("count") > min(total, SAMPLE) / HOT_SHARE).select("a")
+    return land(lines.join(F.broadcast(frequent), "a").groupBy("a", "b").agg(F.min("doc").alias("first")), "frequent-lines")
 
 
 def line_bitmaps(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -46,7 +51,7 @@ def line_bitmaps(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     rows = rows.withColumn("line", F.btrim("line", F.lit(_BLANKS))).where(F.length("line") >= LEAST_LENGTH)
     lines = land(rows.select("doc", "version", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")), "lines")
 
-    settled = lines.join(F.broadcast(_hot_firsts(lines)), ["a", "b"], "left")
+    settled = lines.join(F.broadcast(_frequent_firsts(lines)), ["a", "b"], "left")
     in_order = Window.partitionBy("a", "b").orderBy("doc", "at")
     others = settled.where("first is null").repartitionByRange("a", "b").withColumn("first", F.first("doc").over(in_order))
     dropped = settled.where("doc > first").unionByName(others.where("doc > first"))
@@ -65,12 +70,11 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     everything and take nothing from others, and so do copies of one row from each
     other. Every input row gives one row; other columns are ignored.
     """
-    entries = F.map_from_entries("kept")
-    dense = F.transform(F.sequence(F.lit(0), F.element_at("kept", -1)["word"]), lambda w: F.coalesce(F.element_at(entries, w), F.lit(-1).cast("long")))
-    bitmaps = line_bitmaps(docs, key, text).select("doc", "version", dense.alias("bits"))
+    full = "aggregate(kept, array(0L), (all, w) -> concat(all, array_repeat(-1L, w.word + 1 - size(all)), array(w.bits)))"
+    bitmaps = line_bitmaps(docs, key, text).select("doc", "version", F.expr(full).alias("bits"))
     own = docs.select(F.col(key).alias("own"), F.coalesce(text, F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
     both = own.join(bitmaps, (F.col("own") == F.col("doc")) & (F.col("hash") == F.col("version")), "left")
-    bit = "shiftrightunsigned(get(bits, shiftright(i, 6)), i & 63) & 1"
+    bit = "shiftrightunsigned(get(bits, shiftright(i, 6) + 1), i & 63) & 1"
     both = both.select("own", F.split("text", "\n").alias("lines"), "bits")
     both = both.select("own", F.size("lines").alias("n"), F.when(F.col("bits").isNull(), F.col("lines")).otherwise(F.expr(f"filter(lines, (line, i) -> coalesce({bit}, 1) = 1)")).alias("left"))
     return both.select(F.col("own").alias(key), F.col("n").cast("long").alias("n_lines"), (F.col("n") - F.size("left")).cast("long").alias("n_dropped"), F.array_join("left", "\n").alias("kept"))
