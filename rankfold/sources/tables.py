@@ -48,6 +48,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path``; empty when it does not exist."""
     fs, jpath = _fs(spark, path)
