@@ -10,13 +10,19 @@ Large groups of near copies would still give all pairs of a list. Copies with eq
 sets are one entry. Then each list first compares all its entries with one hub: the
 set with the most shared shingles, which is the likeliest original of its copies.
 What a hub links needs no further comparison with each other. Pairs that are not yet
-known to be connected meet in the end, where their place in a list still allows it.
+known to be connected meet in the end, where their place in a list still allows it and
+their parities don't rule it out.
+
+Parities are 512 bits a set: whether an even or odd number of its shingles falls into
+each part of the hash range. Where two sets differ in a bit they differ in a shingle, so
+sets with too many different bits can't be similar enough.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +36,9 @@ from rankfold.llm.landing import land
 COUNTER_BITS = 22
 SHARED_RARE = 3
 HUB_ROUNDS = 2
+PARITIES = [f"p{i}" for i in range(8)]
+#: Documents whose keys are broadcast to read them again; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 _CODES = byte_codes()
 _CODES[65:91] = _CODES[97:123]
@@ -65,6 +74,12 @@ def _set_id(found: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _parities(found: np.ndarray) -> np.ndarray:
+    """64 bits of parity for each of ``PARITIES``."""
+    odd = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=64 * len(PARITIES)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _map_sets(docs: DataFrame, size: int, rows: Callable, schema: str) -> DataFrame:
     """Rows that ``rows`` makes of the keys and shingle sets of each chunk."""
 
@@ -98,25 +113,23 @@ def frequency_order(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _rare_lists(docs: DataFrame, size: int, percent: int, order: np.ndarray) -> DataFrame:
-    """Inverted lists of each distinct set's rarest shingles: ``shingle``, ``sid``,
-    the set's size ``n``, how many of its shingles are in long lists (``rest``), and
-    how many are from this one on (``onward``), in order from rare to frequent."""
+    """Inverted lists of each distinct set's rarest shingles: ``shingle``, ``sid``, and
+    how many shingles of the set come from this one on (``onward``), in order from rare
+    to frequent."""
     shared = docs.sparkSession.sparkContext.broadcast(order)
 
     def rows(_: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
-        kept, about = [np.zeros(0, np.uint64)], [np.zeros((4, 0), np.int64)]
+        kept, about = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.int64)]
         for found in filter(len, sets):
             least = -(-len(found) * percent // 100)
-            need = min(SHARED_RARE, least)
             rank = (shared.value[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
-            short = found[np.argsort(rank, kind="stable")[: len(found) - least + need]]
+            short = found[np.argsort(rank, kind="stable")[: len(found) - least + min(SHARED_RARE, least)]]
             kept.append(short)
-            same = np.repeat(np.array([[_set_id(found)], [len(found)], [len(found) - len(short)]]), len(short), axis=1)
-            about.append(np.vstack([same, len(found) - np.arange(len(short))]))
-        columns = [np.concatenate(kept).view(np.int64), *np.concatenate(about, axis=1)]
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shingle", "sid", "n", "rest", "onward"])
+            about.append(np.stack([np.full(len(short), _set_id(found)), len(found) - np.arange(len(short))]))
+        sid, onward = np.concatenate(about, axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(kept).view(np.int64)), pa.array(sid), pa.array(onward.astype(np.int32))], names=["shingle", "sid", "onward"])
 
-    return _map_sets(docs, size, rows, "shingle long, sid long, n long, rest long, onward long")
+    return _map_sets(docs, size, rows, "shingle long, sid long, onward int")
 
 
 def _overlap(percent: int) -> Column:
@@ -126,36 +139,72 @@ def _overlap(percent: int) -> Column:
 
 def _reachable(common: Column, percent: int) -> Column:
     """Whether sets that share ``common`` short lists can be similar enough: their
-    sizes must allow it, and the long lists hold at most ``rest`` more matches."""
-    return (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (common >= _overlap(percent) - F.greatest("rest", "left"))
+    sizes must allow it, and their long lists hold only so many more matches."""
+    least = F.ceil(percent * F.greatest("n", "m") / 100 - F.lit(1e-6))
+    return (F.least("n", "m") >= least) & (common >= _overlap(percent) - least + F.least(F.lit(SHARED_RARE), least))
+
+
+def _alike(percent: int) -> Column:
+    """Whether the parities of two sets (``p0`` and ``q0`` on) differ in no more bits
+    than sets may differ in shingles."""
+    different = reduce(Column.__add__, (F.bit_count(F.col(p).bitwiseXOR(F.col(_other(p)))) for p in PARITIES))
+    return different <= F.col("n") + F.col("m") - 2 * _overlap(percent)
+
 
+def _other(parity: str) -> str:
+    return parity.replace("p", "q")
 
-def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets with different labels that can be similar enough.
+
+def _as_other(sets: DataFrame) -> DataFrame:
+    """The columns of ``sets`` under the names that they have for a pair's first set."""
+    names = {"sid": "a", "n": "m", "shares": "most", "label": "other", "onward": "after"} | {p: _other(p) for p in PARITIES}
+    return sets.withColumnsRenamed(names)
+
+
+def _hub_pairs(lists: DataFrame, sets: DataFrame, percent: int, first: bool) -> DataFrame:
+    """Pairs (a, b) of each list's hub and the sets in it that can be similar enough and
+    aren't yet connected to it. The first hubs are the sets with the most shared lists,
+    later ones are drawn by hash."""
+    about = ("sid", "n", "shares", "label")
+    entries = lists.select("shingle", "sid").join(sets.select(*about), "sid")
+    hub = F.max(F.struct((F.col("shares") if first else F.xxhash64("sid")).alias("order"), *about)).alias("hub")
+    hubs = entries.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), hub).where("low != high")
+    met = entries.join(_as_other(hubs.select("shingle", *(f"hub.{c}" for c in about))), "shingle").where("sid != a and label != other")
+    pairs = met.where(_reachable(F.least("shares", "most"), percent)).groupBy("a", "sid").agg(F.count("*").alias("common"))
+    size = sets.select("sid", "n", *PARITIES)
+    both = pairs.join(size, "sid").join(_as_other(size), "a")
+    return both.where(_reachable(F.col("common"), percent) & _alike(percent)).select("a", F.col("sid").alias("b"))
+
+
+def _open_pairs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that aren't connected yet and can be similar enough.
 
     The first shingle that such a pair shares stands so early in both sets that the
     whole overlap can follow. Pairs meet only in lists where that holds, so most sets
     that fall short never meet, however many lists they share.
     """
-    other = lists.select("shingle", F.col("sid").alias("a"), F.col("n").alias("m"), F.col("rest").alias("left"), F.col("shares").alias("most"), F.col("label").alias("other"), F.col("onward").alias("after"))
+    entries = lists.join(sets.select("sid", "label"), "sid")
+    several = entries.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    entries = land(lists.join(several.select("shingle"), "shingle", "left_semi").join(sets, "sid"), "open-lists")
     early = F.least("onward", "after") >= _overlap(percent)
-    met = lists.join(other, "shingle").where((F.col("sid") > F.col("a")) & (F.col("label") != F.col("other")) & early & _reachable(F.least("shares", "most"), percent))
+    met = entries.join(_as_other(entries), "shingle").where((F.col("sid") > F.col("a")) & (F.col("label") != F.col("other")) & early & _reachable(F.least("shares", "most"), percent) & _alike(percent))
     return met.select("a", F.col("sid").alias("b")).distinct()
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose similarity is high enough. Only documents that
     stand for a candidate are read again."""
-    pairs = land(pairs.select("a", "b"), "candidates")
+    pairs = land(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("sid")).union(pairs.select(F.col("b").alias("sid"))).distinct()
-    keys = wanted.join(classes, "sid").select(F.col("first").alias("key")).distinct()
+    keys = land(wanted.join(sets, "sid").select(F.col("first").alias("key")), "candidate-keys")
+    again = docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "key", "left_semi")
 
     def rows(_: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["sid", "shingles"])
 
-    sets = _map_sets(docs.join(keys, "key", "left_semi"), size, rows, "sid long, shingles array<long>").dropDuplicates(["sid"])
-    sets = land(sets.join(wanted, "sid", "left_semi"), "sets")
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    found = _map_sets(again, size, rows, "sid long, shingles array<long>").dropDuplicates(["sid"])
+    found = land(found.join(wanted, "sid", "left_semi"), "sets")
+    both = pairs.join(found.toDF("a", "left"), "a").join(found.toDF("b", "right"), "b")
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +216,7 @@ def _verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, pe
                 keep[i] = 100 * both >= percent * (len(left) + len(right) - both)
             yield batch.select([0, 1]).filter(pa.array(keep))
 
-    return land(both.select("a", "b", "left", "right").mapInArrow(probe, "a long, b long"), "links")
+    return land(both.select("a", "b", "left", "right").mapInArrow(probe, "a long, b long"), "links", instead_of=found)
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -175,40 +224,38 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: st
     ``percent`` / 100, directly or through other documents.
 
     Returns ``key``, ``n_shingles`` and ``component_id``, the smallest key of the
-    group. Null, empty and wordless texts have no shingles and stand alone. Every
-    input row gives one row; other columns are ignored. Sets are compared by 64-bit
-    hashes of their shingles.
+    group. Null, empty and wordless texts have no shingles and stand alone. Rows with a
+    null key link nothing; they take the group of documents with the same shingles, or
+    null. Every input row gives one row; other columns are ignored. Sets are compared
+    by 64-bit hashes of their shingles.
     """
     own = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    named = own.where("key is not null")
 
     def profile(keys: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([keys, pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64())], names=["key", "n", "sid"])
+        parities = np.array([_parities(s) for s in sets], np.int64).reshape(-1, len(PARITIES)).T
+        return pa.RecordBatch.from_arrays([keys, pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64()), *map(pa.array, parities)], names=["key", "n", "sid", *PARITIES])
+
+    schema = ", ".join([f"key {own.schema[0].dataType.simpleString()}, n long, sid long", *(f"{p} long" for p in PARITIES)])
+    profiles = land(_map_sets(own, size, profile, schema), "profiles")
+    classes = profiles.where("n > 0 and key is not null").groupBy("sid").agg(F.min("key").alias("first"), *(F.first(c).alias(c) for c in ("n", *PARITIES)))
+    classes = land(classes, "classes")
 
-    profiles = land(_map_sets(own, size, profile, f"key {own.schema[0].dataType.simpleString()}, n long, sid long"), "profiles")
-    classes = land(profiles.where("n > 0").groupBy("sid").agg(F.min("key").alias("first")), "classes")
-    lists = land(_rare_lists(own, size, percent, frequency_order(own, size)).distinct(), "lists")
+    lists = land(_rare_lists(named, size, percent, frequency_order(named, size)).distinct(), "lists")
     shared = lists.groupBy("shingle").agg(F.min("sid").alias("low"), F.max("sid").alias("high")).where("low != high")
-    lists = land(lists.join(shared.select("shingle"), "shingle", "left_semi"), "shared-lists")
-    lists = land(lists.join(lists.groupBy("sid").agg(F.count("*").alias("shares")), "sid"), "weighted-lists")
-
-    label, links = lists.select("sid", F.col("sid").alias("label")).limit(0), None
-    for seed in range(HUB_ROUNDS + 1):
-        entries = lists.join(label, "sid", "left").withColumn("label", F.coalesce("label", "sid"))
-        hubs = entries.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(F.struct(F.col("shares") if seed == 0 else F.xxhash64("sid"), F.col("sid").alias("a"), F.col("n").alias("m"), F.col("rest").alias("left"), F.col("shares").alias("most"), F.col("label").alias("other"))).alias("hub"))
-        hubs = hubs.where("low != high")
-        if seed < HUB_ROUNDS:
-            pairs = entries.join(hubs.select("shingle", "hub.a", "hub.m", "hub.left", "hub.most", "hub.other"), "shingle").where("sid != a")
-            pairs = pairs.where((F.col("label") != F.col("other")) & _reachable(F.least("shares", "most"), percent))
-            pairs = pairs.groupBy("a", F.col("sid").alias("b"), "n", "m", "rest", "left").agg(F.count("*").alias("common")).where(_reachable(F.col("common"), percent))
-        else:
-            pairs = _open_pairs(land(entries.join(hubs.select("shingle"), "shingle", "left_semi"), "open-lists"), percent)
-        found = _verify(pairs, own, classes, size, percent)
-        links = found if links is None else links.union(found)
-        if seed < HUB_ROUNDS:
-            near = found.join(label.toDF("a", "label"), "a", "left").select(F.col("b").alias("sid"), F.coalesce("label", "a").alias("label"))
-            label = land(label.union(near).groupBy("sid").agg(F.min("label").alias("label")), "labels")
-
-    ends = links.join(classes.toDF("a", "first_a"), "a").join(classes.toDF("b", "first_b"), "b")
+    lists = land(lists.join(shared.select("shingle"), "shingle", "left_semi"), "shared-lists", instead_of=lists)
+    sets = land(classes.join(lists.groupBy("sid").agg(F.count("*").alias("shares")), "sid").withColumn("label", F.col("sid")), "listed-sets")
+
+    links = []
+    for turn in range(HUB_ROUNDS):
+        found = _verify(_hub_pairs(lists, sets, percent, turn == 0), named, classes, size, percent)
+        links.append(found)
+        near = found.join(sets.select(F.col("sid").alias("a"), "label"), "a").groupBy("b").agg(F.min("label").alias("near")).withColumnRenamed("b", "sid")
+        sets = land(sets.join(near, "sid", "left").withColumn("label", F.least("label", "near")).drop("near"), "listed-sets", instead_of=sets)
+    links.append(_verify(_open_pairs(lists, sets.drop("first"), percent), named, classes, size, percent))
+
+    ends = reduce(DataFrame.union, links).join(classes.select(F.col("sid").alias("a"), F.col("first").alias("first_a")), "a")
+    ends = ends.join(classes.select(F.col("sid").alias("b"), F.col("first").alias("first_b")), "b")
     groups = connected_components(ends.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
     whole = classes.join(groups.toDF("first", "component"), "first", "left").select("sid", F.coalesce("component", "first").alias("component_id"))
     return profiles.join(whole, "sid", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
