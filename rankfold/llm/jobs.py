@@ -87,8 +87,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     good, the rest is unlabelled; one fold of five is held out of training."""
     docs = read_input(prepare(spark), data_dir, "documents")
     good = read_input(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    learn = docs.where(fold("doc_id", 5) != 0).select("doc_id", "text")
-    model = quality.train_quality(learn.join(good, "doc_id", "left_semi"), learn.join(good, "doc_id", "left_anti"))
+    model = quality.train_quality(docs.where(fold("doc_id", 5) != 0), good)
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

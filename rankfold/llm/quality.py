@@ -138,16 +138,18 @@ def _statistics(docs: DataFrame, key: str, text: str, model=None) -> DataFrame:
     return chosen.mapInArrow(run, f"`{key}` {chosen.schema[0].dataType.simpleString()}, value {'array<double>' if model is None else 'double'}")
 
 
-def train_quality(positive: DataFrame, mixed: DataFrame, key: str = "doc_id", text: str = "text") -> QualityModel:
-    """Train on at most ``TRAINING_DOCUMENTS`` whole texts of each kind. Without any
-    trusted or any mixed text the model gives 0.5 to everything."""
-
-    def sample(docs: DataFrame) -> np.ndarray:
-        keys = docs.select(key).orderBy(F.xxhash64(key), key).limit(TRAINING_DOCUMENTS)
-        rows = _statistics(docs.join(F.broadcast(keys), key, "left_semi"), key, text).orderBy(F.xxhash64(key), key).toPandas()
-        return np.stack(rows["value"]) if len(rows) else np.zeros((0, 0))
-
-    p, u = sample(positive), sample(mixed)
+def train_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> QualityModel:
+    """Train on the documents of ``docs`` whose keys ``trusted`` lists as good, and on
+    the rest as a mixture: at most ``TRAINING_DOCUMENTS`` whole texts of each kind.
+    They are chosen by key alone, so that only their texts are read. Without any trusted
+    or any mixed text the model gives 0.5 to everything."""
+    keys, order = docs.select(key), (F.xxhash64(key), key)
+    good = keys.join(trusted.select(key), key, "left_semi").orderBy(*order).limit(TRAINING_DOCUMENTS).withColumn("good", F.lit(True))
+    rest = keys.join(trusted.select(key), key, "left_anti").orderBy(*order).limit(TRAINING_DOCUMENTS).withColumn("good", F.lit(False))
+    chosen = good.union(rest).distinct().withColumnRenamed(key, "chosen")
+    found = _statistics(docs.join(F.broadcast(chosen.select("chosen")), F.col(key) == F.col("chosen"), "left_semi"), key, text)
+    rows = found.join(F.broadcast(chosen), F.col(key) == F.col("chosen")).orderBy(*order).select("good", "value").toPandas()
+    p, u = (np.stack(x) if len(x) else np.zeros((0, 0)) for x in (rows["value"][rows["good"]], rows["value"][~rows["good"].astype(bool)]))
     if len(p) < 2 or len(u) < 2:
         width = text_statistics(np.zeros(0, np.uint8), np.zeros(2, np.int64)).shape[1]
         return QualityModel(np.zeros(width), np.ones(width), [np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.zeros(())])

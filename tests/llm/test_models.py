@@ -48,8 +48,8 @@ def test_quality_of_held_out_documents(spark, data_root):
 
 
 def test_quality_of_odd_rows(docs, no_docs):
-    model = quality.train_quality(docs, docs)
+    model = quality.train_quality(docs, docs.where("doc_id < 6"))
     found = quality.score_quality(docs, model).collect()
     assert len(found) == len(DOCS) and all(0 <= r.score <= 1 for r in found)
-    empty = quality.score_quality(docs, quality.train_quality(no_docs, docs)).collect()
+    empty = quality.score_quality(docs, quality.train_quality(docs, no_docs)).collect()
     assert {r.score for r in empty} == {0.5}
