@@ -75,15 +75,16 @@ def _found(rule: Rule) -> Column:
 
 def scan_blobs(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """Spans that each blob's ``due`` rules find: ``blob``, ``rule``, ``start`` and
-    ``end`` in code points. Texts without a match pass one search per rule."""
+    ``end`` in code points. Texts without a match pass one search per rule. Rows may be
+    repeated; each gives its own spans."""
     none = F.lit(None).cast("array<struct<gap:int,whole:int,part:int>>")
     hits = [
         F.struct(F.lit(r.version).alias("rule"), F.lit(r.least).alias("least"), F.when(F.array_contains("due", r.version) & F.col("text").rlike(r.pattern), _found(r)).otherwise(none).alias("found"))
         for r in rules
     ]
-    rows = texts.select("blob", F.explode(F.filter(F.array(*hits), lambda h: h["found"].isNotNull())).alias("h"))
-    rows = rows.select("blob", "h.rule", "h.least", F.posexplode("h.found").alias("i", "m"))
-    before = Window.partitionBy("blob", "rule").orderBy("i")
+    rows = texts.select("blob", F.monotonically_increasing_id().alias("row"), F.explode(F.filter(F.array(*hits), lambda h: h["found"].isNotNull())).alias("h"))
+    rows = rows.select("blob", "row", "h.rule", "h.least", F.posexplode("h.found").alias("i", "m"))
+    before = Window.partitionBy("row", "rule").orderBy("i")
     end = F.sum(F.col("m.gap") + F.col("m.whole")).over(before)
     return rows.withColumn("end", end).where(F.col("m.part") >= F.col("least")).select("blob", "rule", (F.col("end") - F.col("m.whole")).alias("start"), "end")
 
