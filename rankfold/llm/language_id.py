@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from rankfold.llm.arrow_text import IntIndex, chunks, strings
 
@@ -24,6 +25,8 @@ UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 300
 LEARNING_ROUNDS = 4
 MAX_REMEMBERED_WORDS = 300_000
+#: New words cut into pieces at a time; their lattice takes a few kilobytes a word.
+WORD_BLOCK = 20_000
 _CHARACTERS = 1 << 21
 
 
@@ -125,8 +128,9 @@ class LanguageModel:
         found = [WORDS.findall(x.lower()) for x in texts]
         if len(self.known) > MAX_REMEMBERED_WORDS:
             self.known, self.logs = {}, self.logs[:0]
-        new = list(set().union(*found).difference(self.known))
-        if new:
+        unknown = list(set().union(*found).difference(self.known))
+        for at in range(0, len(unknown), WORD_BLOCK):
+            new = unknown[at : at + WORD_BLOCK]
             first, start, end, piece = self.pieces.lattice(new)
             reached = forward(first, start, end, self.chance[piece])[first[1:] - 1]
             letters = np.fromiter((any(c.isalpha() for c in w) for w in new), bool, len(new))
@@ -172,19 +176,29 @@ def train_language_model(labelled: DataFrame, pieces: Pieces, key: str = "doc_id
     return LanguageModel(pieces, list(table.columns), learn_pieces(pieces, list(table.index), table.to_numpy(float)))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Language of every whole text: ``key``, ``lang_pred`` and ``score``, the
-    language's share of the probability over all learned languages.
+def add_language(docs: DataFrame, model: LanguageModel, text: str = "text", returned: list[str] | None = None) -> DataFrame:
+    """The ``returned`` columns of ``docs`` (all, if not given) with ``lang_pred``, the
+    language of every whole text, and ``score``, its share of the probability over all
+    learned languages. Each text passes through the Python workers once.
 
-    Texts that are null, empty or without a letter give ``und`` and 0. Every input
-    row gives one row; other columns are ignored.
+    Texts that are null, empty or without a letter give ``und`` and 0. Every input row
+    gives one row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    returned = docs.columns if returned is None else returned
+    sent = docs.select(*returned, F.col(text).alias("_text")) if text not in returned else docs.select(*returned)
+    at, own = ("_text" if text not in returned else text), len(returned)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
-            languages, scores = shared.value(strings(part.column(1)))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(languages, pa.string()), pa.array(scores)], names=[key, "lang_pred", "score"])
+        for part in chunks(batches, at):
+            languages, scores = shared.value(strings(part.column(at)))
+            yield pa.RecordBatch.from_arrays([*part.columns[:own], pa.array(languages, pa.string()), pa.array(scores)], names=[*returned, "lang_pred", "score"])
+
+    schema = StructType([*sent.schema.fields[:own], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return sent.mapInArrow(run, schema)
 
-    chosen = docs.select(F.col(key), F.col(text).alias("text"))
-    return chosen.mapInArrow(run, f"`{key}` {chosen.schema[0].dataType.simpleString()}, lang_pred string, score double")
+
+def identify_language(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ``lang_pred`` and ``score`` of every whole text, as in ``add_language``.
+    Other columns are ignored."""
+    return add_language(docs.select(key, text), model, text, returned=[key])
