@@ -24,9 +24,10 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     values are filled with the prediction, or stay null where no document has one to
     learn from."""
     model = language_id.train_language_model(docs, language_id.read_pieces(tokenizer_file(PIECE_MODEL)))
-    found = language_id.identify_language(docs.select(F.struct("*").alias("row"), "text"), model, key="row")
-    lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))).alias("lang")
-    kept = found.where("score > 0").select(*(lang if c == "lang" else f"row.{c}" for c in docs.columns))
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    found = language_id.add_language(docs.toDF(*names), model, text=names[docs.columns.index("text")]).where("score > 0")
+    lang = F.coalesce(names[docs.columns.index("lang")], F.nullif("lang_pred", F.lit(language_id.UNDETERMINED)))
+    kept = found.select(*((lang if c == "lang" else F.col(n)).alias(c) for n, c in zip(names, docs.columns)))
     return kept.withColumn("row_id", F.monotonically_increasing_id())
 
 
