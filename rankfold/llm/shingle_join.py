@@ -7,11 +7,11 @@ lists of frequent shingles are never read: candidates that reach L are finished
 searching one sorted set for the shingles of the other.
 
 Large groups of near copies would still give all pairs of a list. Copies with equal
-sets are one entry. Then each list first compares all its entries with one hub: the
-set with the most shared shingles, which is the likeliest original of its copies.
-What a hub links needs no further comparison with each other. Pairs that are not yet
-known to be connected meet in the end, where their place in a list still allows it and
-their parities don't rule it out.
+sets are one entry. Then each list first compares all its entries with one hub, several
+times over: at first with the set that has most shared shingles, the likeliest original
+of its copies, then with others. What such links connect needs no further comparison.
+Pairs that are not yet known to be connected meet in the end, where their place in a
+list still allows it and their parities don't rule it out.
 
 Parities are 512 bits a set: whether an even or odd number of its shingles falls into
 each part of the hash range. Where two sets differ in a bit they differ in a shingle, so
@@ -35,7 +35,7 @@ from rankfold.llm.landing import land
 
 COUNTER_BITS = 22
 SHARED_RARE = 3
-HUB_ROUNDS = 2
+HUB_ROUNDS = 3
 PARITIES = [f"p{i}" for i in range(8)]
 #: Documents whose keys are broadcast to read them again; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
@@ -161,19 +161,20 @@ def _as_other(sets: DataFrame) -> DataFrame:
     return sets.withColumnsRenamed(names)
 
 
-def _hub_pairs(lists: DataFrame, sets: DataFrame, percent: int, first: bool) -> DataFrame:
+def _hub_pairs(lists: DataFrame, sets: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs (a, b) of each list's hub and the sets in it that can be similar enough and
-    aren't yet connected to it. The first hubs are the sets with the most shared lists,
-    later ones are drawn by hash."""
+    aren't yet connected to it. On the first turn the sets with most shared lists are
+    hubs of all their lists; later every list draws its own."""
     about = ("sid", "n", "shares", "label")
     entries = lists.select("shingle", "sid").join(sets.select(*about), "sid")
-    hub = F.max(F.struct((F.col("shares") if first else F.xxhash64("sid")).alias("order"), *about)).alias("hub")
-    hubs = entries.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), hub).where("low != high")
-    met = entries.join(_as_other(hubs.select("shingle", *(f"hub.{c}" for c in about))), "shingle").where("sid != a and label != other")
-    pairs = met.where(_reachable(F.least("shares", "most"), percent)).groupBy("a", "sid").agg(F.count("*").alias("common"))
+    order = F.xxhash64("sid", "shingle", F.lit(turn)) if turn else F.col("shares")
+    hubs = entries.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(F.struct(order.alias("order"), *about)).alias("hub"))
+    hubs = _as_other(hubs.where("low != high").select("shingle", *(f"hub.{c}" for c in about)))
+    met = entries.join(hubs, "shingle").where((F.col("sid") != F.col("a")) & (F.col("label") != F.col("other")) & _reachable(F.least("shares", "most"), percent))
+    pairs = met.groupBy("a", "sid").agg(F.count("*").alias("common"))
     size = sets.select("sid", "n", *PARITIES)
-    both = pairs.join(size, "sid").join(_as_other(size), "a")
-    return both.where(_reachable(F.col("common"), percent) & _alike(percent)).select("a", F.col("sid").alias("b"))
+    both = pairs.join(size, "sid").join(_as_other(size), "a").where(_alike(percent))
+    return (both if turn else both.where(_reachable(F.col("common"), percent))).select("a", F.col("sid").alias("b"))
 
 
 def _open_pairs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,14 +182,17 @@ def _open_pairs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     The first shingle that such a pair shares stands so early in both sets that the
     whole overlap can follow. Pairs meet only in lists where that holds, so most sets
-    that fall short never meet, however many lists they share.
+    that fall short never meet, however many lists they share. In each list, sets
+    outside its largest connected part meet all others; those inside don't meet again.
     """
     entries = lists.join(sets.select("sid", "label"), "sid")
-    several = entries.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    entries = land(lists.join(several.select("shingle"), "shingle", "left_semi").join(sets, "sid"), "open-lists")
+    parts = entries.groupBy("shingle", "label").count().groupBy("shingle").agg(F.count("*").alias("parts"), F.max_by("label", F.struct("count", "label")).alias("main"))
+    entries = land(lists.join(parts.where("parts > 1").select("shingle", "main"), "shingle").join(sets, "sid"), "open-lists")
+    outside = _as_other(entries.where("label != main").drop("main"))
+    once = (F.col("label") == F.col("main")) | (F.col("sid") > F.col("a"))
     early = F.least("onward", "after") >= _overlap(percent)
-    met = entries.join(_as_other(entries), "shingle").where((F.col("sid") > F.col("a")) & (F.col("label") != F.col("other")) & early & _reachable(F.least("shares", "most"), percent) & _alike(percent))
-    return met.select("a", F.col("sid").alias("b")).distinct()
+    met = entries.join(outside, "shingle").where((F.col("label") != F.col("other")) & once & early & _reachable(F.least("shares", "most"), percent) & _alike(percent))
+    return met.select(F.least("a", "sid").alias("a"), F.greatest("a", "sid").alias("b")).distinct()
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
@@ -248,10 +252,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: st
 
     links = []
     for turn in range(HUB_ROUNDS):
-        found = _verify(_hub_pairs(lists, sets, percent, turn == 0), named, classes, size, percent)
-        links.append(found)
-        near = found.join(sets.select(F.col("sid").alias("a"), "label"), "a").groupBy("b").agg(F.min("label").alias("near")).withColumnRenamed("b", "sid")
-        sets = land(sets.join(near, "sid", "left").withColumn("label", F.least("label", "near")).drop("near"), "listed-sets", instead_of=sets)
+        links.append(_verify(_hub_pairs(lists, sets, percent, turn), named, classes, size, percent))
+        label = connected_components(reduce(DataFrame.union, links)).toDF("sid", "part")
+        sets = land(sets.join(label, "sid", "left").withColumn("label", F.coalesce("part", "sid")).drop("part"), "listed-sets", instead_of=sets)
     links.append(_verify(_open_pairs(lists, sets.drop("first"), percent), named, classes, size, percent))
 
     ends = reduce(DataFrame.union, links).join(classes.select(F.col("sid").alias("a"), F.col("first").alias("first_a")), "a")
