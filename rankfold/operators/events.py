@@ -7,8 +7,9 @@ per message, so the shuffle cannot be skewed by a hot user or item.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rankfold.functions.events import flag_columns, parse_utc_instant
 from rankfold.sources.messages import EVENT_FIELDS, EVENT_JSON_SCHEMA
@@ -17,9 +18,11 @@ RECORD_KEY = ["kafka_partition", "kafka_offset"]
 DECODED_COLUMNS = RECORD_KEY + list(EVENT_FIELDS)
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 TEXT_FIELDS = ("event_id", "event_type", "timestamp", "session_id", "device_type")
-#: A text field whose value is a number, true, false, an object or an array. Quotes
-#: inside JSON strings are escaped, so this can't match within one.
+#: A text field whose value is a number, true, false, an object or an array, at any
+#: depth. Quotes inside JSON strings are escaped, so this can't match within one.
 UNQUOTED_TEXT_FIELD = r'"(' + "|".join(TEXT_FIELDS) + r')"\s*:\s*[-0-9tf{\[]'
+#: A record's object between a name and a checksum of the record.
+FRAMED_EVENT = T.StructType([T.StructField("event", EVENT_JSON_SCHEMA), T.StructField("end", T.LongType())])
 
 
 def decoded_struct(value: Column) -> Column:
@@ -28,17 +31,22 @@ def decoded_struct(value: Column) -> Column:
     Null bytes, bytes that are not UTF-8 and text that is not exactly one JSON object
     give a struct of nulls. Inside an object a field is null when it is missing, null or
     of the wrong kind (a quoted or out-of-range id), and the other fields survive.
+
+    The text is parsed once, inside a frame whose last field is the record's checksum.
+    That field is only found where the text is one whole value. The parser turns other
+    values into text, so the few records that may hold such a field are looked at again.
     """
-    text = F.when(F.is_valid_utf8(value), value.cast("string"))
-    text = F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, text)
-    parsed = F.from_json(text, EVENT_JSON_SCHEMA, JSON_OPTIONS)
-    unquoted = F.array_distinct(F.regexp_extract_all(text, F.lit(UNQUOTED_TEXT_FIELD), F.lit(1)))
-    odd = F.size(unquoted) > 0
+    text, end = F.when(F.is_valid_utf8(value), value.cast("string")), F.crc32(value)
+    framed = F.concat(F.lit('{"event":'), text, F.lit(',"end":'), end.cast("string"), F.lit("}"))
+    frame = F.from_json(framed, FRAMED_EVENT, JSON_OPTIONS)
+    parsed = F.when(frame["end"] == end, frame["event"])
+    odd = text.rlike(UNQUOTED_TEXT_FIELD)
 
     def field(name: str) -> Column:
         if name not in TEXT_FIELDS:
             return parsed[name]
-        kept = F.when(~odd | ~F.array_contains(unquoted, name), parsed[name])
+        own = F.to_json(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+        kept = F.when(~odd | own.startswith('"'), parsed[name])
         return parse_utc_instant(kept) if name == "timestamp" else kept
 
     return F.struct(*[field(name).alias(name) for name in EVENT_FIELDS])
@@ -133,9 +141,3 @@ def event_to_json(events: DataFrame) -> DataFrame:
         "device_type",
     )
     return events.select(*RECORD_KEY, F.to_json(body).alias("value"))
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The row with the greatest ``order`` per key (ties broken by later columns)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
