@@ -14,9 +14,13 @@ VALIDATED_REQUEST_COLUMNS = [
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id with defaults applied, an accepted flag and the first
-    failing rule as ``reason``. Identical log copies share a request id."""
-    reqs = requests.dropDuplicates(["request_id"])
+    """The checked requests, one row per request id. Identical log copies share one."""
+    return check_requests(requests.dropDuplicates(["request_id"]))
+
+
+def check_requests(requests: DataFrame) -> DataFrame:
+    """Every request with defaults applied, an accepted flag and the first failing rule
+    as ``reason``. Row by row, so it also takes streams."""
     top_k = F.coalesce(F.col("top_k"), F.lit(DEFAULT_TOP_K)).cast("int")
     cands = F.coalesce(F.col("candidates_to_fetch"), F.lit(DEFAULT_CANDIDATES)).cast("int")
     reason = (
@@ -24,7 +28,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(~top_k.between(*TOP_K_RANGE), F.lit("top_k_out_of_range"))
         .when(~cands.between(*CANDIDATES_RANGE), F.lit("candidates_out_of_range"))
     )
-    return reqs.select(
+    return requests.select(
         "request_id",
         "received_at",
         "user_id",

@@ -106,6 +106,11 @@ class VersionedTable:
         return self.spark.read.parquet(self.path(v))
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """The number after the highest version below ``root``, complete or not."""
+    return 1 + max((int(n.split("=")[1]) for n in list_children(spark, root) if n.startswith("version=")), default=0)
+
+
 def commit_table(df: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as the next version below ``root`` and return that version.
 
