@@ -8,10 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankfold.config import RankerParams
+from rankfold.config import CURRENT_MODEL_VERSION, TOP_K_RANGE, RankerParams
 from rankfold.operators import ranking
 from rankfold.operators.ranker import PairwiseRanker, train_pairwise_ranker
-from rankfold.operators.recommend import recommend_by_similarity, request_candidates, require_items
+from rankfold.operators.recommend import attach_lists, nest_lists, recommend_by_similarity, request_candidates, require_items
 from rankfold.plans.catalog_jobs import accepted_requests, current_item_vectors, current_user_vectors, validated_requests
 from rankfold.plans.event_jobs import decoded_events
 from rankfold.session import table_dir
@@ -225,18 +225,27 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("hit_rate", F.col("hits") / F.col("responses"))
 
 
+def ranked_responses(requests: DataFrame, scored: DataFrame) -> DataFrame:
+    """The best ``top_k`` scored candidates of every request, ties in retrieval order."""
+    w = Window.partitionBy("request_id").orderBy(F.desc("rank_score"), "retrieval_rank")
+    top = scored.join(requests.select("request_id", "top_k"), "request_id").withColumn("_pos", F.row_number().over(w))
+    kept = top.where((F.col("_pos") <= F.col("top_k")) & (F.col("_pos") <= TOP_K_RANGE[1]))
+    return attach_lists(requests, nest_lists(kept, ["request_id"], "_pos", "rank_score"), ["request_id"])
+
+
 def recommend_for_requests(spark: SparkSession, data_dir: str, params: RankerParams = RankerParams()) -> DataFrame:
     """The two-stage recommend job over the request log.
 
     Rejected requests are landed with reasons. Users without a stored vector are
-    embedded once by the user tower (and stored by model version); each accepted
+    embedded once, from their events before their first request, by a user tower that
+    was fitted to the stored vectors (and stored by model version); each accepted
     request retrieves its ``candidates_to_fetch`` nearest items, gets the four
     rank features as of its time, is scored by the ranker trained on earlier
     requests (reused when one was already trained on the same inputs), and keeps
     its best ``top_k`` (ties in retrieval order). An empty item index is an error.
     """
-    from rankfold.operators.recommend import attach_lists, nest_lists
-    from rankfold.plans.tower_jobs import encode_users
+    from rankfold.plans.alignment_jobs import embed_new_users
+    from rankfold.plans.tower_jobs import requesting_users
 
     checked = validated_requests(spark, data_dir)
     commit_table(checked.where("NOT accepted"), table_dir(spark, "rejected_requests"))
@@ -244,15 +253,11 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, params: RankerPar
     require_items(items)
     reqs = checked.where("accepted").select("request_id", "user_id", "received_at", "top_k", "candidates_to_fetch")
     stored = current_user_vectors(spark, data_dir).select("user_id", "embedding")
-    computed = encode_users(spark, data_dir).select("user_id", "embedding")
-    users = stored.unionByName(computed)
+    missing = requesting_users(spark, data_dir, first=True).join(stored, "user_id", "left_anti")
+    own = f"{table_dir(spark, 'aligned_user_vectors')}/model={CURRENT_MODEL_VERSION}"
+    users = stored.unionByName(commit_table(embed_new_users(spark, data_dir, missing), own))
     cands = request_candidates(reqs, users, items, F.col("candidates_to_fetch"))
     featured = ranking.rank_features(cands, decoded_events(spark, data_dir))
     model, _, _, _ = fit_ranker(spark, data_dir, params, reuse=True)
-    scored = model.score(featured, "rank_score")
-    w = Window.partitionBy("request_id").orderBy(F.desc("rank_score"), "retrieval_rank")
-    top = scored.join(reqs.select("request_id", "top_k"), "request_id").withColumn("_pos", F.row_number().over(w))
-    kept = top.where((F.col("_pos") <= F.col("top_k")) & (F.col("_pos") <= 100))
-    lists = nest_lists(kept, ["request_id"], "_pos", "rank_score")
-    responses = attach_lists(reqs, lists, ["request_id"])
+    responses = ranked_responses(reqs, model.score(featured, "rank_score"))
     return commit_table(responses, table_dir(spark, "ranked_responses"))
