@@ -26,7 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfold.llm.arrow_text import byte_codes, chunks, mix, span_hashes, utf8, word_spans
@@ -195,11 +195,25 @@ def _open_pairs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.select(F.least("a", "sid").alias("a"), F.greatest("a", "sid").alias("b")).distinct()
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("sid")).union(pairs.select(F.col("b").alias("sid"))).distinct()
+
+
+def _sharing_enough(pairs: DataFrame, lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that are in enough short lists together. A set's short lists are
+    a small part of it, so this spares most whole sets the way to a task."""
+    short = lists.join(_ends(pairs), "sid", "left_semi").groupBy("sid").agg(F.collect_list("shingle").alias("short"))
+    short = short.join(sets.select("sid", "n"), "sid")
+    both = pairs.join(short.toDF("a", "left", "n"), "a").join(short.toDF("b", "right", "m"), "b")
+    return both.where(_reachable(F.size(F.array_intersect("left", "right")), percent)).select("a", "b")
+
+
+def _verify(pairs: DataFrame, lists: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose similarity is high enough. Only documents that
     stand for a candidate are read again."""
-    pairs = land(pairs, "candidates")
-    wanted = pairs.select(F.col("a").alias("sid")).union(pairs.select(F.col("b").alias("sid"))).distinct()
+    pairs = land(pairs, "met-pairs")
+    pairs = land(_sharing_enough(pairs, lists, sets, percent), "candidates", instead_of=pairs)
+    wanted = _ends(pairs)
     keys = land(wanted.join(sets, "sid").select(F.col("first").alias("key")), "candidate-keys")
     again = docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "key", "left_semi")
 
@@ -246,16 +260,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: st
     classes = land(classes, "classes")
 
     lists = land(_rare_lists(named, size, percent, frequency_order(named, size)).distinct(), "lists")
-    shared = lists.groupBy("shingle").agg(F.min("sid").alias("low"), F.max("sid").alias("high")).where("low != high")
-    lists = land(lists.join(shared.select("shingle"), "shingle", "left_semi"), "shared-lists", instead_of=lists)
+    entries = lists.withColumn("entries", F.count("*").over(Window.partitionBy("shingle")))
+    lists = land(entries.where("entries > 1").drop("entries"), "shared-lists", instead_of=lists)
     sets = land(classes.join(lists.groupBy("sid").agg(F.count("*").alias("shares")), "sid").withColumn("label", F.col("sid")), "listed-sets")
 
     links = []
     for turn in range(HUB_ROUNDS):
-        links.append(_verify(_hub_pairs(lists, sets, percent, turn), named, classes, size, percent))
+        links.append(_verify(_hub_pairs(lists, sets, percent, turn), lists, named, classes, size, percent))
         label = connected_components(reduce(DataFrame.union, links)).toDF("sid", "part")
         sets = land(sets.join(label, "sid", "left").withColumn("label", F.coalesce("part", "sid")).drop("part"), "listed-sets", instead_of=sets)
-    links.append(_verify(_open_pairs(lists, sets.drop("first"), percent), named, classes, size, percent))
+    links.append(_verify(_open_pairs(lists, sets.drop("first"), percent), lists, named, classes, size, percent))
 
     ends = reduce(DataFrame.union, links).join(classes.select(F.col("sid").alias("a"), F.col("first").alias("first_a")), "a")
     ends = ends.join(classes.select(F.col("sid").alias("b"), F.col("first").alias("first_b")), "b")
