@@ -49,8 +49,10 @@ SESSION_GAP_SECONDS = 1_800
 
 @dataclass(frozen=True)
 class RankerParams:
-    """Boosted-tree ranker settings (pairwise loss)."""
+    """Boosted-tree ranker settings. Objective ``pairwise`` counts all misordered pairs
+    alike; ``ndcg`` weighs each by what swapping its rows would change."""
 
+    objective: str = "pairwise"
     rounds: int = 20
     max_depth: int = 6
     learning_rate: float = 0.1
@@ -70,6 +72,11 @@ class RankerParams:
     seed: int = 7
 
 
+# Weights of pairs are shares of one request's NDCG, so sums of Hessians are smaller by
+# two orders of magnitude than with the pairwise objective, and the penalties follow.
+NDCG_RANKER = RankerParams(objective="ndcg", leaf_l2=0.01, min_child_hessian=0.01, min_hessian=1e-8)
+
+
 @dataclass(frozen=True)
 class FeatureView:
     """An entity key bound to a feature table, its time column and time to live."""

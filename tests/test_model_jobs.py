@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankfold.operators.ranker import PairwiseRanker
-from rankfold.plans import ranking_jobs, refresh_jobs
+from rankfold.plans import ranker_choice_jobs, ranking_jobs, refresh_jobs
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +48,12 @@ def test_refresh_reports_every_step(spark, sf0001):
     steps = {r.step: (r.version, r.rows) for r in refresh_jobs.daily_refresh(spark, sf0001, as_of, tower_steps=1).collect()}
     assert list(steps) == ["user_snapshot", "item_snapshot", "tower_vectors", "item_index", "ranker_trees"]
     assert all(version == 20240316 for version, _ in steps.values()) and steps["tower_vectors"][1] > 0
+
+
+def test_best_order_of_later_requests_goes_into_service(spark, sf0001):
+    found = ranker_choice_jobs.choose_ranker(spark, sf0001).toPandas()
+    later = found[found.evaluation]
+    means = {name: later[f"ndcg_{name}"].mean() for name in ("similarity", "pairwise", "ndcg")}
+    assert found.request_id.is_unique and 0 < len(later) < len(found)
+    assert set(found.chosen) == {max(means, key=means.get)}
+    assert (ranker_choice_jobs.ranker_in_service(spark) is None) == (set(found.chosen) == {"similarity"})

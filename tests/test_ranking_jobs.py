@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankfold.operators import ranking
-from rankfold.operators.ranker import pair_gradients
+from rankfold.operators.ranker import pair_gradients, swap_changes
 from rankfold.plans import ranking_jobs as jobs
 from rankfold.plans import ranking_sql as sql
 from tests.oracle import assert_same
@@ -45,3 +45,19 @@ def test_ndcg_known_value(spark):
     rows = spark.createDataFrame([(1, 1, 0), (1, 2, 3), (1, 3, 1), (2, 1, 0)], "request_id long, retrieval_rank int, label int")
     got = {r.request_id: r.ndcg for r in ranking.ndcg(rows, [F.col("retrieval_rank")]).collect()}
     assert abs(got[1] - 0.644287) < 1e-6 and got[2] == 1.0
+
+
+def test_swap_changes_equal_ndcg_after_each_swap():
+    labels, scores, ranks = np.array([0.0, 3.0, 1.0, 0.0, 2.0]), np.array([0.5, 0.1, 0.5, 0.9, 0.1]), np.array([4, 5, 2, 1, 3])
+    order = sorted(range(5), key=lambda i: (-scores[i], ranks[i]))
+
+    def quality(rows):
+        return sum((2 ** labels[r] - 1) / np.log2(p + 2) for p, r in enumerate(rows))
+
+    ideal = quality(sorted(range(5), key=lambda i: -labels[i]))
+    found = swap_changes(labels, scores, ranks)
+    for i in range(5):
+        for j in range(5):
+            swapped = [{i: j, j: i}.get(r, r) for r in order]
+            assert np.isclose(found[i, j], abs(quality(swapped) - quality(order)) / ideal)
+    assert not swap_changes(np.zeros(3), np.arange(3.0), np.arange(3)).any()

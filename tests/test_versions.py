@@ -12,9 +12,8 @@ from rankfold.operators.knn import knn_exact
 from rankfold.operators.towers import ITEM_TOWER, TowerModel
 from rankfold.plans import event_jobs, tower_jobs
 from rankfold.session import table_dir
-from rankfold.sources.tables import VersionedTable
 from rankfold.streaming.features import run_to_end
-from rankfold.streaming.index_updates import start_index_update_stream
+from rankfold.streaming.index_updates import pushed_item_index, start_index_update_stream
 
 EVENT = (
     '{"event_id":"evt_1","user_id":5,"item_id":6,"event_type":"view",'
@@ -44,7 +43,7 @@ def test_every_batch_keeps_its_rejected_pushes(spark):
         spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/in")
     start = spark.createDataFrame([], "item_id long, source_push_id long, embedding array<float>")
-    index = VersionedTable(spark, f"{root}/index")
+    index = pushed_item_index(spark, f"{root}/index")
     run_to_end(start_index_update_stream(stream, start, index, TowerModel.initial(spark, ITEM_TOWER), f"{root}/checkpoint", f"{root}/rejected"))
     assert sorted(r.push_id for r in spark.read.parquet(f"{root}/rejected").collect()) == [1, 3]
     assert [r.item_id for r in index.read().collect()] == [7]
