@@ -71,7 +71,7 @@ def test_ingest_rerun_leaves_same_table(spark, dataset):
 
 def test_index_cells_are_nearest_centroids(spark, sf001):
     index = retrieval_jobs.build_item_index(spark, sf001)
-    _, centroid_table = retrieval_jobs.item_index_tables(spark)
+    _, centroid_table = retrieval_jobs.item_index_tables(spark, sf001)
     cents = np.array([r.centroid for r in sorted(centroid_table.read().collect(), key=lambda r: r.cell)])
     rows = index.collect()
     vecs = np.array([r.embedding for r in rows], dtype=np.float64)

@@ -84,3 +84,8 @@ def test_ann_recall_report(spark, sf001):
     users = jobs.current_user_vectors(spark, sf001).count()
     row = rep.agg(F.count("*").alias("n"), F.avg("recall").alias("r"), F.min("cells_probed").alias("c")).first()
     assert row.n == users and row.r >= 0.9 and row.c >= 1
+
+
+def test_index_is_built_once_for_the_same_vectors(spark, sf001):
+    first = jobs.build_item_index(spark, sf001)
+    assert sorted(first.inputFiles()) == sorted(jobs.build_item_index(spark, sf001).inputFiles()) != []
