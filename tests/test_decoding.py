@@ -34,3 +34,11 @@ def test_records_decode_strictly(spark):
     rows = spark.createDataFrame([(i, 0, bytearray(v) if v is not None else None) for i, v in enumerate(values)], "kafka_partition int, kafka_offset long, value binary")
     found = {r[0]: tuple(r)[2:] for r in decode_records(rows).collect()}
     assert found == {i: CASES.get(v, NOTHING) for i, v in enumerate(values)}
+
+
+def test_each_record_is_parsed_once(spark):
+    """Spark copies shared expressions into filters and fields; parsing isn't one of them."""
+    rows = spark.createDataFrame([(0, 0, bytearray(GOOD))], "kafka_partition int, kafka_offset long, value binary")
+    late = decode_records(rows).where("timestamp > '2024-01-01' and event_type = 'view'").select("user_id", "timestamp", "event_type")
+    assert late._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert late.count() == 1
