@@ -43,3 +43,18 @@ def test_late_data_restart_per_file(spark):
     assert emitted[2] == [("00:00", 2)]
     assert dropped[2] == 1
     assert emitted[3] == [("00:00", 2), ("00:05", 2), ("00:15", 1)]
+
+
+def test_state_has_no_more_partitions_than_tasks_run_at_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    _records(spark, [(0, 1, 0), (1, 40, 0)]).coalesce(1).write.parquet(f"{root}/source/f0")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        stream = read_record_files_stream(spark, f"{root}/source/f*")
+        progress = run_to_end(start_feature_stream(stream, USER_STREAM, f"{root}/table", f"{root}/ck", "partitions_test"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    states = [state["numShufflePartitions"] for p in progress for state in p["stateOperators"]]
+    assert states and set(states) == {8}
