@@ -4,9 +4,12 @@ generated rows, with tiny time buckets so every boundary case is crossed."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rankfold.operators.asof import asof_join
 from rankfold.operators.event_stats import window_stats
@@ -62,8 +65,6 @@ def test_window_stats_match_brute_force(spark, evs, probes, following):
     edf = spark.createDataFrame(edata, "k int, ts timestamp")
     pdata = [(i, k, BASE + dt.timedelta(minutes=m)) for i, (k, m) in enumerate(probes)]
     pdf = spark.createDataFrame(pdata, "pid int, k int, pt timestamp")
-    from pyspark.sql import functions as F
-
     out = window_stats(pdf, edf, ["k"], "pt", "ts", {"_one": F.lit(1)}, {"n": ("sum", "_one")}, w, following)
     got = {r.pid: r.n for r in out.collect()}
     for pid, k, pt in pdata:
@@ -74,6 +75,24 @@ def test_window_stats_match_brute_force(spark, evs, probes, following):
         assert got[pid] == n
 
 
+@pytest.mark.parametrize("following", [False, True])
+def test_window_stats_add_up_each_event_once(spark, following):
+    """Running frames only: a sliding one reads a busy key's events again for every probe.
+    Maxima cover events on both sides of a day's end."""
+    times = [BASE.replace(hour=0) + dt.timedelta(hours=h) for h in (-30, -20, -3, 0, 5, 23, 24, 40)]
+    events = spark.createDataFrame([(1, t, v) for t, v in zip(times, (4, 9, 2, 7, 1, 8, 3, 5))], "k int, ts timestamp, v int")
+    probes = spark.createDataFrame([(1, t) for t in times], "k int, pt timestamp")
+    out = window_stats(probes, events, ["k"], "pt", "ts", {"v": F.col("v")}, {"m": ("max", "v"), "s": ("sum", "v")}, 86_400, following)
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", out._jdf.queryExecution().optimizedPlan().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}
+    day = dt.timedelta(days=1)
+    rows = [(t, v) for t, v in zip(times, (4, 9, 2, 7, 1, 8, 3, 5))]
+    for r in out.collect():
+        t = r.pt
+        inside = [v for e, v in rows if (t < e <= t + day if following else t - day <= e <= t)]
+        assert (r.m, r.s) == (max(inside, default=None), sum(inside))
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     from rankfold.operators import sessions, windows
     from rankfold.plans import event_jobs, feature_jobs
