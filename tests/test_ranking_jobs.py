@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankfold.operators import ranking
-from rankfold.operators.ranker import pair_gradients, swap_changes
+from rankfold.operators.ranker import pair_gradients, swap_changes, with_gradients
 from rankfold.plans import ranking_jobs as jobs
 from rankfold.plans import ranking_sql as sql
 from tests.oracle import assert_same
@@ -61,3 +61,27 @@ def test_swap_changes_equal_ndcg_after_each_swap():
             swapped = [{i: j, j: i}.get(r, r) for r in order]
             assert np.isclose(found[i, j], abs(quality(swapped) - quality(order)) / ideal)
     assert not swap_changes(np.zeros(3), np.arange(3.0), np.arange(3)).any()
+
+
+def test_gradients_of_groups_cut_by_batches(spark):
+    """Groups keep their pairs wherever a batch ends; those without pairs are left out."""
+    rows = [(g, i, i + 1, (g + i) % 3 if g % 2 else 1, 0.1 * i) for g in range(6) for i in range(9)]
+    df = spark.createDataFrame(rows, "request_id long, item_id long, retrieval_rank int, label int, score double")
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        for objective in ("pairwise", "ndcg"):
+            found = with_gradients(df.coalesce(1).sortWithinPartitions("request_id"), objective=objective).orderBy("item_id").collect()
+            assert {r.request_id for r in found} == {1, 3, 5}
+            for g in (1, 3, 5):
+                own = [r for r in found if r.request_id == g]
+                labels, scores, ranks = (np.array([float(r[c]) for r in own]) for c in ("label", "score", "retrieval_rank"))
+                weights = swap_changes(labels, scores, ranks) if objective == "ndcg" else np.ones((9, 9))
+                grad, hess = np.zeros(9), np.zeros(9)
+                for i, j in zip(*np.nonzero(labels[:, None] > labels)):
+                    p = 1 / (1 + np.exp(scores[i] - scores[j]))
+                    grad[[i, j]] += np.array([-p, p]) * weights[i, j]
+                    hess[[i, j]] += p * (1 - p) * weights[i, j]
+                assert np.allclose([r.grad for r in own], grad) and np.allclose([r.hess for r in own], hess)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
