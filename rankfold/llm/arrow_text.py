@@ -57,7 +57,7 @@ def _powers(n: int) -> np.ndarray:
     global _POWERS
     if len(_POWERS) < n:
         with np.errstate(over="ignore"):
-            _POWERS = np.cumprod(np.r_[np.uint64(1), np.full(max(n, CHUNK_BYTES), _BASE, np.uint64)])
+            _POWERS = np.cumprod(np.r_[np.uint64(1), np.full(max(n, 2 * len(_POWERS)), _BASE, np.uint64)])
     return _POWERS[:n]
 
 

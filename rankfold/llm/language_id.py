@@ -26,7 +26,7 @@ DOCUMENTS_PER_LANGUAGE = 300
 LEARNING_ROUNDS = 4
 MAX_REMEMBERED_WORDS = 300_000
 #: New words cut into pieces at a time; their lattice takes a few kilobytes a word.
-WORD_BLOCK = 20_000
+WORD_BLOCK = 5_000
 _CHARACTERS = 1 << 21
 
 
@@ -190,7 +190,7 @@ def add_language(docs: DataFrame, model: LanguageModel, text: str = "text", retu
     at, own = ("_text" if text not in returned else text), len(returned)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, at):
+        for part in chunks(batches, at, 1 << 20):
             languages, scores = shared.value(strings(part.column(at)))
             yield pa.RecordBatch.from_arrays([*part.columns[:own], pa.array(languages, pa.string()), pa.array(scores)], names=[*returned, "lang_pred", "score"])
 

@@ -39,6 +39,8 @@ HUB_ROUNDS = 3
 PARITIES = [f"p{i}" for i in range(8)]
 #: Documents whose keys are broadcast to read them again; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
+#: Text bytes hashed at a time; the arrays of a chunk take about 60 times as much.
+CHUNK = 1 << 20
 
 _CODES = byte_codes()
 _CODES[65:91] = _CODES[97:123]
@@ -84,7 +86,7 @@ def _map_sets(docs: DataFrame, size: int, rows: Callable, schema: str) -> DataFr
     """Rows that ``rows`` makes of the keys and shingle sets of each chunk."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
+        for part in chunks(batches, limit=CHUNK):
             yield rows(part.column(0), shingle_sets(part.column(1), size))
 
     return docs.mapInArrow(run, schema)
@@ -99,7 +101,7 @@ def frequency_order(docs: DataFrame, size: int) -> np.ndarray:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, np.int32)
-        for part in chunks(batches):
+        for part in chunks(batches, limit=CHUNK):
             found = np.concatenate([*shingle_sets(part.column(1), size), np.zeros(0, np.uint64)])
             place, n = np.unique(found >> np.uint64(64 - COUNTER_BITS), return_counts=True)
             counts[place.astype(np.int64)] += n.astype(np.int32)

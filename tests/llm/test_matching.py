@@ -4,7 +4,9 @@ brute force."""
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rankfold.llm import contamination, repeats, shingle_join, top_k
@@ -162,3 +164,22 @@ def test_nearest_vectors_with_ties(spark):
     few = top_k.exact_top_k(vectors.where("vec_id < 4"), F.col("vec_id") == 0, k=7)
     assert few.count() == 3
     assert top_k.exact_top_k(vectors.limit(0), F.col("vec_id") == 0, k=7).count() == 0
+
+
+def test_hashing_shingles_takes_little_memory_at_a_time():
+    """Memory follows a small chunk of the texts, not the batch that a task receives."""
+    texts = [" ".join(f"w{i * j % 9973}" for j in range(1500)) for i in range(1, 1001)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(texts)], names=["key", "text"])
+
+    class Here:
+        """Runs a task's function in this process."""
+
+        def mapInArrow(self, run, schema):
+            return sum(run([batch]))
+
+    tracemalloc.start()
+    try:
+        assert shingle_join._map_sets(Here(), 5, lambda keys, sets: len(sets), "") == 1000
+        assert tracemalloc.get_traced_memory()[1] < 120e6
+    finally:
+        tracemalloc.stop()
